@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlens.plans import reports
-from tickerlens.sources.tables import read_quotes
+from tickerlens.plans import approx, history, quality, reports, screens, watchlists
+from tickerlens.sources.tables import read_quotes, read_watchlists
 
 
 def name_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +63,111 @@ def price_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gain_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gain_picks(read_quotes(spark, data_dir))
+
+
+# Quality checks, screens, date-based reports and approximate statistics.
+
+def quote_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quote_range_violations(read_quotes(spark, data_dir))
+
+
+def repeated_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_quote_rows(read_quotes(spark, data_dir))
+
+
+def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.name_variant_groups(read_quotes(spark, data_dir))
+
+
+def late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_quotes(read_quotes(spark, data_dir))
+
+
+def feed_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_day_coverage(read_quotes(spark, data_dir))
+
+
+def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.latest_quotes(read_quotes(spark, data_dir))
+
+
+def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screens.price_volatility(read_quotes(spark, data_dir))
+
+
+def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screens.price_trend(read_quotes(spark, data_dir))
+
+
+def stable_rising_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screens.stable_rising_screen(read_quotes(spark, data_dir))
+
+
+def gain_loss_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screens.gain_loss_counts(read_quotes(spark, data_dir))
+
+
+def price_change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screens.price_change_histogram(read_quotes(spark, data_dir))
+
+
+def weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.weekly_change(read_quotes(spark, data_dir))
+
+
+def weekly_gain_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.weekly_gain_picks(read_quotes(spark, data_dir))
+
+
+def daily_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.daily_mean_price(read_quotes(spark, data_dir))
+
+
+def rolling_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rolling_week_change(read_quotes(spark, data_dir))
+
+
+def top_gainers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.top_gainers_by_day(read_quotes(spark, data_dir))
+
+
+def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_names(read_quotes(spark, data_dir))
+
+
+def approx_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_price(read_quotes(spark, data_dir))
+
+
+def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_trade_quantiles(read_quotes(spark, data_dir))
+
+
+def approx_heavy_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_names(read_quotes(spark, data_dir))
+
+
+# Watchlists.
+
+def _with_lists(spark: SparkSession, data_dir: str):
+    return read_quotes(spark, data_dir), read_watchlists(spark, data_dir)
+
+
+def watchlist_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlists.watchlist_quotes(*_with_lists(spark, data_dir))
+
+
+def watchlist_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlists.watchlist_change(*_with_lists(spark, data_dir))
+
+
+def watchlist_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlists.watchlist_mean_price(*_with_lists(spark, data_dir))
+
+
+def watchlist_change_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlists.watchlist_change_nested(*_with_lists(spark, data_dir))
+
+
+def watchlist_unknown_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlists.watchlist_unknown_names(*_with_lists(spark, data_dir))
