@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlens.plans import approx, history, quality, reports, screens, watchlists
-from tickerlens.sources.tables import read_quotes, read_watchlists
+from tickerlens.sources import quote_files, report_docs
+from tickerlens.sources.tables import read_quote_file_lines, read_quotes, read_report_docs, read_watchlists
 
 
 def name_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +172,49 @@ def watchlist_change_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_unknown_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_unknown_names(*_with_lists(spark, data_dir))
+
+
+# Delivered quote files and stored report documents.
+
+def quote_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quote_files.load_quote_lines(read_quote_file_lines(spark, data_dir))
+
+
+def quote_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quote_files.quote_line_rejects(read_quote_file_lines(spark, data_dir))
+
+
+def pairs_doc_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_docs.pairs_doc_entries(read_report_docs(spark, data_dir))
+
+
+def map_doc_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_docs.map_doc_entries(read_report_docs(spark, data_dir))
+
+
+def nested_doc_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_docs.nested_doc_entries(read_report_docs(spark, data_dir))
+
+
+def records_doc_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_docs.records_doc_entries(read_report_docs(spark, data_dir))
+
+
+def report_doc_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_docs.report_doc_health(read_report_docs(spark, data_dir))
+
+
+def latest_complete_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_docs.latest_complete_run(read_report_docs(spark, data_dir))
+
+
+def report_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_docs.report_run_changes(read_report_docs(spark, data_dir))
+
+
+def chart_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_docs.chart_price_series(read_report_docs(spark, data_dir))
+
+
+def chart_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_docs.chart_change_series(read_report_docs(spark, data_dir))
