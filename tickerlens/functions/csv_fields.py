@@ -14,6 +14,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlens.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def split_line(line: str | None) -> list[str] | None:
     if line is None:

@@ -33,6 +33,10 @@ from pyspark.sql import types as T
 
 from tickerlens.schema import RECORD_GAIN_KEY, RECORD_NAME_KEY
 
+from tickerlens.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 class _Number(float):
     """A JSON number that remembers how it was written."""

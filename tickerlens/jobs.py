@@ -8,9 +8,10 @@ wrap take DataFrames and can be composed freely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerlens.plans import approx, history, quality, reports, screens, watchlists
-from tickerlens.sources import quote_files, report_docs
+from tickerlens.plans import approx, batch, history, quality, reports, screens, tables, watchlists
+from tickerlens.sources import quote_files, report_docs, store
 from tickerlens.sources.tables import read_quote_file_lines, read_quotes, read_report_docs, read_watchlists
 
 
@@ -218,3 +219,59 @@ def chart_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_docs.chart_change_series(read_report_docs(spark, data_dir))
+
+
+# Batch outputs and stored tables. Each run writes under a fresh folder in
+# the session's shared checkpoint folder and returns what it stored, read back.
+
+def investment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load quote files, write the eight report documents, read them back."""
+    work = store.new_work_dir(spark, "investment_reports")
+    quotes = quote_files.load_quote_lines(read_quote_file_lines(spark, data_dir))
+    batch.write_reports(spark, quotes, f"{work}/reports", work)
+    return batch.read_reports(spark, f"{work}/reports")
+
+
+def quote_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{store.new_work_dir(spark, 'quote_csv_export')}/quotes_csv"
+    tables.export_csv(read_quotes(spark, data_dir), path)
+    return tables.read_exported_csv(spark, path)
+
+
+def quote_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all quotes, then reload the latest week, which replaces just those dates."""
+    root = f"{store.new_work_dir(spark, 'quote_partition_write')}/quotes"
+    quotes = read_quotes(spark, data_dir)
+    tables.write_partitioned(quotes, root)
+    tables.write_partitioned(history.past_week(quotes), root)
+    return tables.read_partitioned(spark, root)
+
+
+def quote_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all quotes, then merge the latest week again, which changes nothing."""
+    work = store.new_work_dir(spark, "quote_upsert_latest")
+    quotes = read_quotes(spark, data_dir)
+    tables.upsert_latest(spark, quotes, f"{work}/latest", work)
+    tables.upsert_latest(spark, history.past_week(quotes), f"{work}/latest", work)
+    return tables.read_latest_table(spark, f"{work}/latest")
+
+
+def name_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the trading dates in two batches, then merge the first date again."""
+    root = f"{store.new_work_dir(spark, 'name_summary_merge')}/store"
+    quotes = read_quotes(spark, data_dir)
+    even = F.unix_date(F.col("trade_date")) % 2 == 0
+    tables.merge_summary(spark, quotes.where(even), root)
+    tables.merge_summary(spark, quotes.where(~even | F.col("trade_date").isNull()), root)
+    first = quotes.select(F.min("trade_date")).scalar()
+    tables.merge_summary(spark, quotes.where(F.col("trade_date") == first), root)
+    return tables.read_summary(spark, root)
+
+
+def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every delivered file, then rerun, which finds nothing new."""
+    root = f"{store.new_work_dir(spark, 'quote_ingest')}/ingest"
+    lines = read_quote_file_lines(spark, data_dir)
+    tables.ingest_quote_files(spark, lines, root)
+    tables.ingest_quote_files(spark, lines, root)
+    return tables.read_ingested(spark, root)

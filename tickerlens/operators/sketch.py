@@ -15,6 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 _SCHEMA = "name string, is_total boolean, cnt long"
 
 
