@@ -51,7 +51,12 @@ def write_reports(spark: SparkSession, quotes: DataFrame, out_root: str, work_di
     """Compute the eight reports from quotes and publish them as the newest set under out_root."""
     summary_path = f"{work_dir}/summary"
     name_summary(quotes).write.mode("overwrite").parquet(summary_path)
-    summary = spark.read.parquet(summary_path)
+    return write_reports_from_summary(spark, spark.read.parquet(summary_path), out_root, max_entries)
+
+
+def write_reports_from_summary(spark: SparkSession, summary: DataFrame, out_root: str,
+                               max_entries: int = D.MAX_ENTRIES) -> str:
+    """Write the eight documents from a stored per-name summary and publish them as one set."""
     staged = store.staging_dir(out_root)
     for report, (rows, order, entry, bounded) in report_frames(summary).items():
         D.write_document(rows, order, entry, S.REPORT_SHAPES[report], f"{staged}/{report}.json",

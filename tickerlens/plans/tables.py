@@ -93,7 +93,12 @@ def read_latest_table(spark: SparkSession, root: str) -> DataFrame:
 
 def date_contributions(quotes: DataFrame) -> DataFrame:
     """Partial sums and counts per (trade_date, name), the unit a merge replaces."""
-    return quotes.groupBy(S.TRADE_DATE, S.NAME).agg(
+    return partial_sums(quotes, [S.TRADE_DATE])
+
+
+def partial_sums(quotes: DataFrame, by: list[str]) -> DataFrame:
+    """Per name (and the given columns): counts and sums from which the summary is folded."""
+    return quotes.groupBy(*by, S.NAME).agg(
         F.count(F.lit(1)).alias("quote_rows"),
         F.sum(S.TRADES).alias("sum_trades"),
         F.sum(F.col(S.PRICE).cast("double")).alias("sum_price"),
