@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.plans import approx, batch, history, quality, reports, screens, tables, watchlists
+from tickerlens.plans import approx, batch, history, models, quality, reports, screens, tables, watchlists
 from tickerlens.sources import quote_files, report_docs, store
 from tickerlens.sources.tables import read_quote_file_lines, read_quotes, read_report_docs, read_watchlists
 
@@ -275,3 +275,17 @@ def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.ingest_quote_files(spark, lines, root)
     tables.ingest_quote_files(spark, lines, root)
     return tables.read_ingested(spark, root)
+
+
+# Models and forecasts.
+
+def gain_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.gain_direction_model(read_quotes(spark, data_dir))
+
+
+def instrument_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.instrument_clusters(read_quotes(spark, data_dir))
+
+
+def next_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.next_price_forecast(read_quotes(spark, data_dir))
