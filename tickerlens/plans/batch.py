@@ -58,9 +58,12 @@ def write_reports_from_summary(spark: SparkSession, summary: DataFrame, out_root
                                max_entries: int = D.MAX_ENTRIES) -> str:
     """Write the eight documents from a stored per-name summary and publish them as one set."""
     staged = store.staging_dir(out_root)
-    for report, (rows, order, entry, bounded) in report_frames(summary).items():
-        D.write_document(rows, order, entry, S.REPORT_SHAPES[report], f"{staged}/{report}.json",
-                         max_entries=max_entries, bounded=bounded)
+    full_shards = D.shard_count(summary.count(), max_entries)
+    docs = [
+        D.document_rows(report, rows, order, entry, S.REPORT_SHAPES[report], 1 if bounded else full_shards)
+        for report, (rows, order, entry, bounded) in report_frames(summary).items()
+    ]
+    D.write_document_set(docs, staged)
     return D.publish_set(spark, staged, out_root)
 
 

@@ -7,7 +7,8 @@ range shards of at most ``max_entries`` entries, each a complete document in
 its own shard folder, so no single task or file has to hold all names. One
 shard is exactly the single document of the viewer format.
 
-A set of eight documents is written to a staging folder and published by a
+A set of eight documents is written by one Spark job into a staging folder,
+one folder per report (report=NAME.json/shard=K), and published by a
 rename, so a viewer sees the earlier set or the new one, never a mix, and a
 failed run leaves the earlier set whole.
 """
@@ -74,33 +75,44 @@ def records_entry(value: str) -> Column:
 _BRACKETS = {"pairs": ("[", "]"), "records": ("[", "]"), "map": ("{", "}"), "nested": ("{", "}")}
 
 
-def write_document(df: DataFrame, order: list[Column], entry: Column, shape: str, path: str,
-                   max_entries: int = MAX_ENTRIES, bounded: bool = False) -> None:
-    """Write the rows of df, in the given order, as one document per range shard.
+def document_rows(report: str, df: DataFrame, order: list[Column], entry: Column, shape: str,
+                  shards: int = 1) -> DataFrame:
+    """The document(s) of one report as rows (report, shard, doc).
 
-    bounded marks a frame known to hold at most a few rows (a top-k report),
-    which is written as one shard without counting it first.
+    With one shard the entries are gathered by a global aggregate, which
+    yields exactly one document even when the report is empty. With more,
+    rows are range-partitioned on the report order and each range becomes one
+    complete document.
     """
-    shards = 1 if bounded else max(1, math.ceil(df.count() / max_entries))
-    ranged = df.repartitionByRange(shards, *order) if shards > 1 else df.coalesce(1)
-    pos = F.row_number().over(Window.partitionBy("shard").orderBy(*order))
-    entries = ranged.withColumn("shard", F.spark_partition_id()).select("shard", pos.alias("pos"), entry.alias("e"))
     open_, close = _BRACKETS[shape]
-    docs = entries.groupBy("shard").agg(
-        F.concat(
-            F.lit(open_),
-            F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "e"))), lambda x: x["e"]), ", "),
-            F.lit(close),
-        ).alias("doc")
-    )
-    if shards == 1:
-        # An empty report still gets its (empty) document.
-        docs = docs.unionByName(
-            df.sparkSession.range(1).select(F.lit(0).alias("shard"), F.lit(open_ + close).alias("doc"))
-        ).groupBy("shard").agg(F.max_by("doc", F.length("doc")).alias("doc"))
-    docs.select(F.format_string("%05d", "shard").alias("shard"), "doc").write.partitionBy("shard").mode(
-        "overwrite"
-    ).text(path)
+
+    def gather(entries: DataFrame, *keys: str) -> DataFrame:
+        body = F.array_join(
+            F.transform(F.sort_array(F.collect_list(F.struct("pos", "e"))), lambda x: x["e"]), ", "
+        )
+        grouped = entries.groupBy(*keys) if keys else entries
+        return grouped.agg(F.concat(F.lit(open_), body, F.lit(close)).alias("doc"))
+
+    if shards <= 1:
+        pos = F.row_number().over(Window.orderBy(*order))
+        docs = gather(df.select(pos.alias("pos"), entry.alias("e"))).withColumn("shard", F.lit(0))
+    else:
+        ranged = df.repartitionByRange(shards, *order).withColumn("shard", F.spark_partition_id())
+        pos = F.row_number().over(Window.partitionBy("shard").orderBy(*order))
+        docs = gather(ranged.select("shard", pos.alias("pos"), entry.alias("e")), "shard")
+    return docs.select(F.lit(f"{report}.json").alias("report"), F.format_string("%05d", "shard").alias("shard"), "doc")
+
+
+def shard_count(rows: int, max_entries: int = MAX_ENTRIES) -> int:
+    return max(1, math.ceil(rows / max_entries))
+
+
+def write_document_set(docs: list[DataFrame], path: str) -> None:
+    """Write the documents of a set in one job: path/report=NAME.json/shard=K/part-*.txt."""
+    union = docs[0]
+    for d in docs[1:]:
+        union = union.unionByName(d)
+    union.write.partitionBy("report", "shard").mode("overwrite").text(path)
 
 
 def publish_set(spark: SparkSession, staged: str, root: str) -> str:
@@ -114,10 +126,10 @@ def current_set(spark: SparkSession, root: str) -> str | None:
 
 def read_set(spark: SparkSession, set_dir: str) -> DataFrame:
     """The documents of one set: report, shard and text, one row per shard file."""
-    raw = spark.read.option("wholetext", True).text(f"{set_dir}/*.json/shard=*")
+    raw = spark.read.option("wholetext", True).text(f"{set_dir}/report=*/shard=*")
     path = F.input_file_name()
     return raw.select(
-        F.regexp_extract(path, r"/([^/]+)\.json/shard=", 1).alias("report"),
+        F.regexp_extract(path, r"/report=([^/]+)\.json/shard=", 1).alias("report"),
         F.regexp_extract(path, r"shard=([0-9]+)", 1).cast("int").alias("shard"),
         F.col("value").alias("body"),
     )
