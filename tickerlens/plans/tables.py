@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens import schema as S
-from tickerlens.functions.columns import gain_pct, parse_float, parse_int
+from tickerlens.functions.columns import gain_pct
 from tickerlens.operators.latest import latest_per_key
 from tickerlens.sources import quote_files, store
+from tickerlens.sources.quote_csv import read_quote_csv, write_quote_csv
 
 # ---------------------------------------------------------------- partitioned
 
@@ -204,40 +205,5 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV export
 
-
-def export_csv(quotes: DataFrame, path: str) -> None:
-    """Write quotes as UTF-8 CSV under the five Chinese headers, replacing earlier output.
-
-    Fields holding a comma, a quote or a line break are quoted and inner
-    quotes doubled; spaces around names are kept.
-    """
-    out = quotes.select(*[F.col(c).alias(S.HEADER_OF[c]) for c in S.CSV_COLUMNS])
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-
-
-def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported CSV back by header name, with the quote file typing rules."""
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    name = F.col(f"`{S.HEADER_OF[S.NAME]}`")
-    return raw.select(
-        F.when(name != "", name).alias(S.NAME),
-        parse_float(F.col(f"`{S.HEADER_OF[S.PRICE]}`")).alias(S.PRICE),
-        parse_int(F.col(f"`{S.HEADER_OF[S.TRADES]}`")).alias(S.TRADES),
-        parse_float(F.col(f"`{S.HEADER_OF[S.CHANGE_PCT]}`")).alias(S.CHANGE_PCT),
-        parse_float(F.col(f"`{S.HEADER_OF[S.CHANGE_AMOUNT]}`")).alias(S.CHANGE_AMOUNT),
-    )
+export_csv = write_quote_csv
+read_exported_csv = read_quote_csv
