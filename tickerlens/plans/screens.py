@@ -81,7 +81,7 @@ def price_change_histogram(quotes: DataFrame) -> DataFrame:
     """Percent changes in one-point buckets: rows and distinct names per bucket."""
     return (
         quotes.where(usable(S.CHANGE_PCT))
-        .groupBy(F.floor(S.CHANGE_PCT).cast("int").alias("bucket"))
+        .groupBy(F.floor(S.CHANGE_PCT).try_cast("int").alias("bucket"))
         .agg(F.count(F.lit(1)).alias("quote_rows"), F.countDistinct(S.NAME).alias("names"))
     )
 
