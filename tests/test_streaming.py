@@ -45,11 +45,11 @@ def _land(quotes, landing, parts):
         _append_in_order(tagged.where(F.col("_b") == i).drop("_b"), landing, i)
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_trade_totals_independent_of_batches(spark, quotes, scratch, parts):
+@pytest.mark.parametrize("parts,compact_every", [(1, 10), (3, 10), (5, 2)])
+def test_trade_totals_independent_of_batches(spark, quotes, scratch, parts, compact_every):
     w = _fresh(scratch)
     _land(quotes, f"{w}/in", parts)
-    sink = QS.run_trade_totals(QS.quote_stream(spark, f"{w}/in", 1), f"{w}/t", f"{w}/ck")
+    sink = QS.run_trade_totals(QS.quote_stream(spark, f"{w}/in", 1), f"{w}/t", f"{w}/ck", compact_every)
     want = quotes.groupBy("name").agg(
         F.count(F.lit(1)).alias("quote_rows"), F.sum("trades_7d").cast("long").alias("total_trades"),
         F.sum("change_pct").cast("double").alias("total_change_pct"),
@@ -58,6 +58,9 @@ def test_trade_totals_independent_of_batches(spark, quotes, scratch, parts):
     assert got.count() == want.count()
     j = got.alias("g").join(want.alias("w"), F.col("g.name").eqNullSafe(F.col("w.name")))
     assert j.where((F.col("g.quote_rows") != F.col("w.quote_rows")) | (F.col("g.total_trades") != F.col("w.total_trades"))).count() == 0
+    assert j.count() == want.count()
+    if parts > compact_every:
+        assert os.path.isdir(f"{w}/t/base")
 
 
 def test_restart_resumes_without_loss_or_double_counting(spark, quotes, scratch):
