@@ -63,10 +63,11 @@ def parse_float(text: str | Column) -> Column:
     beyond the float range, reads as NULL.
     """
     t = F.trim(col(text))
-    d = t.try_cast("double")
+    in_range = F.abs(t.try_cast("double")) <= F.lit(FLOAT_MAX)
+    # Text is converted to float directly, so it is rounded once.
     return (
         F.when(t == F.lit("NaN"), F.lit(float("nan")).cast("float"))
-        .when(t.rlike(_DECIMAL) & (F.abs(d) <= F.lit(FLOAT_MAX)), d.cast("float"))
+        .when(t.rlike(_DECIMAL) & in_range, t.try_cast("float"))
     )
 
 
