@@ -43,3 +43,9 @@ def spark(scratch):
     s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_dir(request) -> str:
+    """The middle scale, and a small copy with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)

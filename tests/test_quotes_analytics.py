@@ -27,8 +27,8 @@ QUOTE_CASES = [
 
 
 @pytest.mark.parametrize("plan,sql,ordered", QUOTE_CASES, ids=[c[0].__name__ for c in QUOTE_CASES])
-def test_quote_plan_matches_sql(spark, data_dir, plan, sql, ordered):
-    assert_matches(plan(read_quotes(spark, data_dir)), duck(data_dir), sql, ordered)
+def test_quote_plan_matches_sql(spark, any_dir, plan, sql, ordered):
+    assert_matches(plan(read_quotes(spark, any_dir)), duck(any_dir), sql, ordered)
 
 
 LIST_CASES = [
@@ -40,13 +40,13 @@ LIST_CASES = [
 
 
 @pytest.mark.parametrize("plan,sql", LIST_CASES, ids=[c[0].__name__ for c in LIST_CASES])
-def test_watchlist_plan_matches_sql(spark, data_dir, plan, sql):
-    q, w = read_quotes(spark, data_dir), read_watchlists(spark, data_dir)
-    assert_matches(plan(q, w), duck(data_dir), sql)
+def test_watchlist_plan_matches_sql(spark, any_dir, plan, sql):
+    q, w = read_quotes(spark, any_dir), read_watchlists(spark, any_dir)
+    assert_matches(plan(q, w), duck(any_dir), sql)
 
 
-def test_watchlist_change_nested(spark, data_dir):
-    q, w = read_quotes(spark, data_dir), read_watchlists(spark, data_dir)
+def test_watchlist_change_nested(spark, any_dir):
+    q, w = read_quotes(spark, any_dir), read_watchlists(spark, any_dir)
     nested = watchlists.watchlist_change_nested(q, w).collect()
     flat = {(r.list_id, r.name): (r.total_change_pct, r.total_change_amount)
             for r in watchlists.watchlist_change(q, w).collect()}
@@ -65,10 +65,10 @@ def test_watchlist_change_nested(spark, data_dir):
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
 
 
-def test_name_variant_groups_brute_force(spark, data_dir):
+def test_name_variant_groups_brute_force(spark, any_dir):
     from tickerlens.functions.text import normal_form
 
-    q = read_quotes(spark, data_dir)
+    q = read_quotes(spark, any_dir)
     counts = {r[0]: r[1] for r in q.groupBy("name").count().collect()}
     groups = {}
     for name, n in counts.items():
@@ -96,8 +96,8 @@ def _rank_ok(values, target_rank, tol):
     return values, [i + 1 for i, v in enumerate(values) if abs(i + 1 - target_rank) <= tol]
 
 
-def test_approx_median_price_within_rank_bound(spark, data_dir):
-    q = read_quotes(spark, data_dir)
+def test_approx_median_price_within_rank_bound(spark, any_dir):
+    q = read_quotes(spark, any_dir)
     got = {r.name: (r.n, r.median_price) for r in approx.approx_median_price(q).collect()}
     prices = {}
     for r in q.where(F.col("price").isNotNull() & ~F.isnan("price")).select("name", "price").collect():
@@ -113,8 +113,8 @@ def test_approx_median_price_within_rank_bound(spark, data_dir):
         assert ranks and min(abs(r - target) for r in ranks) <= tol, name
 
 
-def test_approx_trade_quantiles_within_rank_bound(spark, data_dir):
-    q = read_quotes(spark, data_dir)
+def test_approx_trade_quantiles_within_rank_bound(spark, any_dir):
+    q = read_quotes(spark, any_dir)
     vals = sorted(r[0] for r in q.where(F.col("trades_7d").isNotNull()).select("trades_7d").collect())
     n = len(vals)
     got = {r.q: r.value for r in approx.approx_trade_quantiles(q).collect()}
@@ -125,8 +125,8 @@ def test_approx_trade_quantiles_within_rank_bound(spark, data_dir):
         assert ranks and min(abs(r - target) for r in ranks) <= 0.001 * n
 
 
-def test_approx_distinct_names_within_five_percent(spark, data_dir):
-    q = read_quotes(spark, data_dir)
+def test_approx_distinct_names_within_five_percent(spark, any_dir):
+    q = read_quotes(spark, any_dir)
     got = {r.feed: r.distinct_names for r in approx.approx_distinct_names(q).collect()}
     exact = {r.feed: r.c for r in q.groupBy("feed").agg(F.countDistinct("name").alias("c")).collect()}
     exact[None] = q.select(F.countDistinct("name")).first()[0]
@@ -135,8 +135,8 @@ def test_approx_distinct_names_within_five_percent(spark, data_dir):
         assert abs(got[k] - v) <= 0.05 * v
 
 
-def test_approx_heavy_names_bounds(spark, data_dir):
-    q = read_quotes(spark, data_dir).repartition(7)
+def test_approx_heavy_names_bounds(spark, any_dir):
+    q = read_quotes(spark, any_dir).repartition(7)
     n = q.count()
     exact = {r.name: r["count"] for r in q.groupBy("name").count().collect()}
     got = {r.name: (r.est_rows, r.share) for r in approx.approx_heavy_names(q).collect()}

@@ -22,8 +22,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("plan,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, data_dir, plan, sql, ordered):
-    assert_matches(plan(read_quotes(spark, data_dir)), duck(data_dir), sql, ordered)
+def test_report_matches_sql(spark, any_dir, plan, sql, ordered):
+    assert_matches(plan(read_quotes(spark, any_dir)), duck(any_dir), sql, ordered)
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +74,8 @@ def test_nulls_and_nan(spark):
     assert rows(R.net_change(q))[-1] == [None, 1.0]
 
 
-def test_result_independent_of_partitions(spark, data_dir):
-    q = read_quotes(spark, data_dir)
+def test_result_independent_of_partitions(spark, any_dir):
+    q = read_quotes(spark, any_dir)
     a = R.most_traded_change(q).collect()
     b = R.most_traded_change(q.repartition(3)).collect()
     ok, msg = rows_equal(a, b, ordered=True)
