@@ -30,10 +30,20 @@ from tickerlens.sources.quote_csv import read_quote_csv, write_quote_csv
 # ---------------------------------------------------------------- partitioned
 
 
+def by_date_for_write(df: DataFrame) -> DataFrame:
+    """Group rows by trading date before a date-partitioned write.
+
+    The rebalance hint lets adaptive execution size the write tasks: a busy
+    date is split over several tasks and quiet dates share one, so each date
+    gets a few well-sized files instead of one file per task.
+    """
+    return df.hint("rebalance", S.TRADE_DATE)
+
+
 def write_partitioned(batch: DataFrame, root: str) -> None:
     """Store a batch of quotes, replacing every stored row of the trading dates it holds."""
     (
-        batch.select(*S.QUOTE_COLUMNS)
+        by_date_for_write(batch.select(*S.QUOTE_COLUMNS))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(S.TRADE_DATE)
@@ -78,7 +88,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, root: str, work_dir: st
 
 def write_partitioned_latest(merged: DataFrame, root: str) -> None:
     (
-        merged.write.mode("overwrite")
+        by_date_for_write(merged).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(S.TRADE_DATE)
         .parquet(root)
@@ -141,7 +151,7 @@ def merge_summary(spark: SparkSession, quotes_batch: DataFrame, root: str) -> st
     """
     parts_root = f"{root}/contributions"
     (
-        date_contributions(quotes_batch)
+        by_date_for_write(date_contributions(quotes_batch))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(S.TRADE_DATE)
