@@ -72,7 +72,14 @@ def records_entry(value: str) -> Column:
     )
 
 
-_BRACKETS = {"pairs": ("[", "]"), "records": ("[", "]"), "map": ("{", "}"), "nested": ("{", "}")}
+# Opening, separator and closing text of each document shape; the map
+# document is indented by two spaces, one member per line.
+_LAYOUT = {
+    "pairs": ("[", ", ", "]"),
+    "records": ("[", ", ", "]"),
+    "map": ("{\n  ", ",\n  ", "\n}"),
+    "nested": ("{", ", ", "}"),
+}
 
 
 def document_rows(report: str, df: DataFrame, order: list[Column], entry: Column, shape: str,
@@ -84,14 +91,16 @@ def document_rows(report: str, df: DataFrame, order: list[Column], entry: Column
     rows are range-partitioned on the report order and each range becomes one
     complete document.
     """
-    open_, close = _BRACKETS[shape]
+    open_, sep, close = _LAYOUT[shape]
+    empty = open_.strip() + close.strip()
 
     def gather(entries: DataFrame, *keys: str) -> DataFrame:
-        body = F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("pos", "e"))), lambda x: x["e"]), ", "
+        items = F.transform(F.sort_array(F.collect_list(F.struct("pos", "e"))), lambda x: x["e"])
+        doc = F.when(F.size(items) == 0, F.lit(empty)).otherwise(
+            F.concat(F.lit(open_), F.array_join(items, sep), F.lit(close))
         )
         grouped = entries.groupBy(*keys) if keys else entries
-        return grouped.agg(F.concat(F.lit(open_), body, F.lit(close)).alias("doc"))
+        return grouped.agg(doc.alias("doc"))
 
     if shards <= 1:
         pos = F.row_number().over(Window.orderBy(*order))
@@ -126,7 +135,7 @@ def current_set(spark: SparkSession, root: str) -> str | None:
 
 def read_set(spark: SparkSession, set_dir: str) -> DataFrame:
     """The documents of one set: report, shard and text, one row per shard file."""
-    raw = spark.read.option("wholetext", True).text(f"{set_dir}/report=*/shard=*")
+    raw = spark.read.text(f"{set_dir}/report=*/shard=*", wholetext=True)
     path = F.input_file_name()
     return raw.select(
         F.regexp_extract(path, r"/report=([^/]+)\.json/shard=", 1).alias("report"),
