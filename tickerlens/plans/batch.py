@@ -20,10 +20,17 @@ from tickerlens.sources import documents as D
 from tickerlens.sources import store
 
 
-def report_frames(summary: DataFrame, k: int = K) -> dict[str, tuple[DataFrame, list, object, bool]]:
-    """Each report as (rows, document order, entry text, bounded) from the per-name summary."""
+def top_traded(summary: DataFrame, k: int = K) -> DataFrame:
+    """The k most traded names with their measures, numbered by rank."""
+    return ranked_top_k(summary, ranking_order("total_trades"), k)
+
+
+def report_frames(summary: DataFrame, top: DataFrame, k: int = K) -> dict[str, tuple[DataFrame, list, object, bool]]:
+    """Each report as (rows, document order, entry text, bounded) from the per-name summary.
+
+    ``top`` is the top-traded list, shared by the change and price reports.
+    """
     by_trades = ranking_order("total_trades")
-    top = ranked_top_k(summary, by_trades, k)  # the top-traded list, shared by two reports
     by_rank = [F.col("rank").asc()]
     return {
         "fundStockHighTrade": (
@@ -57,11 +64,14 @@ def write_reports(spark: SparkSession, quotes: DataFrame, out_root: str, work_di
 def write_reports_from_summary(spark: SparkSession, summary: DataFrame, out_root: str,
                                max_entries: int = D.MAX_ENTRIES) -> str:
     """Write the eight documents from a stored per-name summary and publish them as one set."""
+    store.work_root(spark)  # makes sure the session has a checkpoint folder
+    # The top-traded list is computed once and stored; both reports that use it read that copy.
+    top = top_traded(summary).checkpoint(eager=True)
     staged = store.staging_dir(out_root)
     full_shards = D.shard_count(summary.count(), max_entries)
     docs = [
         D.document_rows(report, rows, order, entry, S.REPORT_SHAPES[report], 1 if bounded else full_shards)
-        for report, (rows, order, entry, bounded) in report_frames(summary).items()
+        for report, (rows, order, entry, bounded) in report_frames(summary, top).items()
     ]
     D.write_document_set(docs, staged)
     return D.publish_set(spark, staged, out_root)
