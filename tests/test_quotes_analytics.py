@@ -23,6 +23,7 @@ QUOTE_CASES = [
     (history.daily_mean_price, history.DAILY_MEAN_PRICE_SQL, False),
     (history.rolling_week_change, history.ROLLING_WEEK_CHANGE_SQL, False),
     (history.top_gainers_by_day, history.TOP_GAINERS_BY_DAY_SQL, False),
+    (quality.feed_price_spread, quality.FEED_PRICE_SPREAD_SQL, False),
 ]
 
 
@@ -36,6 +37,7 @@ LIST_CASES = [
     (watchlists.watchlist_change, watchlists.WATCHLIST_CHANGE_SQL),
     (watchlists.watchlist_mean_price, watchlists.WATCHLIST_MEAN_PRICE_SQL),
     (watchlists.watchlist_unknown_names, watchlists.WATCHLIST_UNKNOWN_NAMES_SQL),
+    (watchlists.watchlist_gain_picks, watchlists.WATCHLIST_GAIN_PICKS_SQL),
 ]
 
 

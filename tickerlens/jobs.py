@@ -171,6 +171,14 @@ def watchlist_change_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_change_nested(*_with_lists(spark, data_dir))
 
 
+def watchlist_gain_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlists.watchlist_gain_picks(*_with_lists(spark, data_dir))
+
+
+def feed_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_price_spread(read_quotes(spark, data_dir))
+
+
 def watchlist_unknown_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_unknown_names(*_with_lists(spark, data_dir))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens import schema as S
-from tickerlens.functions.columns import descending_text_key
+from tickerlens.functions.columns import descending_text_key, usable
 from tickerlens.functions.dates import utc_date
 from tickerlens.functions.text import normal_name
 from tickerlens.operators.latest import latest_per_key
@@ -102,6 +102,31 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def feed_price_spread(quotes: DataFrame) -> DataFrame:
+    """Where feeds disagree: per name and trading date quoted by two or more feeds,
+    the lowest and highest of the feeds' mean prices and their spread.
+
+    Prices are first averaged per feed (a partial aggregate), so the second
+    aggregate sees at most one row per feed of each name and day.
+    """
+    per_feed = (
+        quotes.where(F.col(S.NAME).isNotNull() & usable(S.PRICE))
+        .groupBy(S.NAME, S.TRADE_DATE, S.FEED)
+        .agg(F.avg(S.PRICE).alias("feed_price"))
+    )
+    spread = per_feed.groupBy(S.NAME, S.TRADE_DATE).agg(
+        F.count(F.lit(1)).alias("feeds"),
+        F.min("feed_price").alias("min_price"),
+        F.max("feed_price").alias("max_price"),
+    )
+    return spread.where(F.col("feeds") >= 2).select(
+        S.NAME, S.TRADE_DATE, "feeds", "min_price", "max_price",
+        (F.col("max_price") - F.col("min_price")).alias("spread"),
+        F.when(F.col("min_price") > 0, (F.col("max_price") - F.col("min_price")) / F.col("min_price"))
+        .alias("relative_spread"),
+    )
+
+
 QUOTE_RANGE_VIOLATIONS_SQL = """
 WITH r AS (
   SELECT 'name_missing' AS rule, * FROM quotes WHERE name IS NULL OR trim(name, ' ') = ''
@@ -138,3 +163,12 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY name ORDER BY received_at DESC, trade_da
   price DESC NULLS LAST, trades_7d DESC NULLS LAST, change_pct DESC NULLS LAST,
   change_amount DESC NULLS LAST, feed ASC) = 1
 """
+
+FEED_PRICE_SPREAD_SQL = """
+WITH f AS (SELECT name, trade_date, feed, AVG(price) AS feed_price FROM quotes
+           WHERE name IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) GROUP BY name, trade_date, feed)
+SELECT name, trade_date, COUNT(*) AS feeds, MIN(feed_price) AS min_price, MAX(feed_price) AS max_price,
+       MAX(feed_price) - MIN(feed_price) AS spread,
+       CASE WHEN MIN(feed_price) > 0 THEN (MAX(feed_price) - MIN(feed_price)) / MIN(feed_price) END AS relative_spread
+FROM f GROUP BY name, trade_date HAVING COUNT(*) >= 2
+"""
