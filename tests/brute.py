@@ -121,3 +121,119 @@ def map_rows(docs):
         for i, (k, v) in enumerate(d[1]):
             out.append((doc_id, i + 1, k, num(v)))
     return out
+
+
+def _items(v):
+    return v if isinstance(v, list) else None
+
+
+def nested_rows(docs):
+    out = []
+    for doc_id, shape, body in docs:
+        d = load_json(body)
+        if shape != "nested" or not is_obj(d) or not all(isinstance(v, list) for _, v in d[1]):
+            continue
+        for i, (k, rows) in enumerate(d[1]):
+            if not rows:
+                out.append((doc_id, i + 1, k, None, None, None, None))
+            for j, r in enumerate(rows):
+                r = _items(r)
+                get = (lambda n: r[n] if r is not None and len(r) > n else None)
+                out.append((doc_id, i + 1, k, j + 1, text(get(0)), num(get(1)), num(get(2))))
+    return out
+
+
+NAME_KEY, GAIN_KEY = "基金/股票名称", "总涨跌百分比"
+
+
+def _member(obj, key):
+    found = None
+    for k, v in obj[1]:
+        if k == key:
+            found = v
+    return found
+
+
+def records_rows(docs):
+    out = []
+    for doc_id, shape, body in docs:
+        d = load_json(body)
+        if shape != "records" or not isinstance(d, list) or not all(is_obj(e) for e in d):
+            continue
+        for i, e in enumerate(d):
+            out.append((doc_id, i + 1, text(_member(e, NAME_KEY)), num(_member(e, GAIN_KEY))))
+    return out
+
+
+def parses(shape, d, strict_map=False):
+    if shape == "pairs":
+        return isinstance(d, list) and all(isinstance(e, list) for e in d)
+    if shape == "records":
+        return isinstance(d, list) and all(is_obj(e) for e in d)
+    if shape == "map":
+        return is_obj(d) and (not strict_map or all(num(v) is not None for _, v in d[1]))
+    if shape == "nested":
+        return is_obj(d) and all(isinstance(v, list) for _, v in d[1])
+    return False
+
+
+def entry_names(shape, d):
+    if shape == "pairs":
+        return [text(e[0]) if e else None for e in d]
+    if shape in ("map", "nested"):
+        return [k for k, _ in d[1]]
+    return [text(_member(e, NAME_KEY)) for e in d]
+
+
+def health_rows(docs):
+    out = []
+    for doc_id, shape, body in docs:
+        d = load_json(body)
+        if d is None or not parses(shape, d, strict_map=True):
+            out.append((doc_id, shape, False, None, None))
+            continue
+        names = [n for n in entry_names(shape, d) if n is not None]
+        entries = len(d[1]) if is_obj(d) else len(d)
+        out.append((doc_id, shape, True, entries, len(names) - len(set(names))))
+    return out
+
+
+def change_series_rows(docs_with_path):
+    out = []
+    for doc_id, path, body in docs_with_path:
+        if path is None or not path.endswith("weekPriceChange.json"):
+            continue
+        d = load_json(body)
+        if not is_obj(d):
+            continue
+        for i, (k, v) in enumerate(d[1]):
+            first = v[0] if isinstance(v, list) and v and isinstance(v[0], list) else None
+            get = (lambda n: num(first[n]) if first is not None and len(first) > n else None)
+            out.append((doc_id, i + 1, k, "change_pct", get(1)))
+            out.append((doc_id, i + 1, k, "change_amount", get(2)))
+    return out
+
+
+RUN_REPORTS = {"fundStockHighTrade": "pairs", "highVolumeRecommendation": "pairs", "stablePriceRecommendation": "pairs",
+               "tradeDaysPrice": "pairs", "weeklyUpwardTrendRecommendation": "records", "weekPriceChange": "nested"}
+
+
+def run_change_rows(docs_full):
+    """docs_full: (run_id, path, body)."""
+    sets = {}
+    for run_id, path, body in docs_full:
+        report = path.rsplit("/", 1)[-1][:-5] if path and path.endswith(".json") else None
+        if report not in RUN_REPORTS:
+            continue
+        d = load_json(body)
+        if d is None or not parses(RUN_REPORTS[report], d):
+            continue
+        names = {n for n in entry_names(RUN_REPORTS[report], d) if n is not None}
+        sets.setdefault(report, {}).setdefault(run_id, set()).update(names)
+    out = []
+    for report, runs in sets.items():
+        order = sorted(runs)
+        for prev, cur in zip(order, order[1:]):
+            out += [(report, cur, prev, n, "entered") for n in runs[cur] - runs[prev]]
+            out += [(report, cur, prev, n, "left") for n in runs[prev] - runs[cur]]
+    return out
