@@ -120,6 +120,13 @@ def partial_sums(quotes: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def fold_partial_sums(parts: DataFrame) -> DataFrame:
+    """Add up partial sums of the same name (they are associative)."""
+    return parts.groupBy(S.NAME).agg(
+        *[F.sum(c).alias(c) for c in ("quote_rows", "sum_trades", "sum_price", "n_price", "sum_pct", "sum_amount", "sum_gain")]
+    )
+
+
 def summary_from_contributions(parts: DataFrame) -> DataFrame:
     """Fold per-date partial sums into one row per name.
 

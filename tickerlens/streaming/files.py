@@ -9,6 +9,7 @@ each landing file exactly once and records that in its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlens import schema as S
 from tickerlens.plans import batch, tables
@@ -39,30 +40,40 @@ def run_file_ingest(stream: DataFrame, root: str, checkpoint: str) -> None:
 def run_report_refresh(stream: DataFrame, root: str, checkpoint: str, max_entries: int | None = None) -> None:
     """After each micro-batch of new files, publish a fresh set of the eight report documents.
 
-    New typed rows are ingested as above. Each committed ingest run also stores
-    its per-name partial sums, so the summary behind the reports is folded from
-    those partials instead of rescanning every quote; the eight documents are
-    then written to staging and published together.
+    New typed rows are ingested as above. Running per-name sums are kept as a
+    versioned table together with the list of ingest runs they include; a
+    batch folds in only the partial sums of runs not yet included, so its
+    cost follows the new rows and the number of names, not the history. The
+    eight documents are then written to staging and published together.
     """
     def refresh(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        ingest_root, parts_root = f"{root}/ingest", f"{root}/partials"
+        ingest_root, totals_root = f"{root}/ingest", f"{root}/totals"
         tables.ingest_quote_files(spark, df, ingest_root)
-        committed_runs = _runs(spark, f"{ingest_root}/loaded")
-        if not committed_runs:
+        committed = _runs(spark, f"{ingest_root}/loaded")
+        if not committed:
             return
-        # Partial sums of every committed run, including one whose partials a
-        # stop interrupted before this batch.
-        for run in sorted(set(committed_runs) - set(_runs(spark, parts_root))):
-            rows = spark.read.parquet(f"{ingest_root}/quotes/run={run}")
-            tables.partial_sums(rows, []).write.mode("overwrite").parquet(f"{parts_root}/run={run}")
-        committed = spark.read.parquet(f"{ingest_root}/loaded").select("run").distinct()
-        parts = spark.read.parquet(parts_root).join(committed, "run", "left_semi")
-        summary = tables.summary_from_contributions(parts)
-        work = f"{root}/work/batch-{batch_id}"
-        summary.write.mode("overwrite").parquet(f"{work}/summary")
+        prev = store.latest_version_dir(spark, totals_root)
+        included = (
+            {r.run for r in spark.read.parquet(f"{prev}/runs").select("run").collect()} if prev else set()
+        )
+        new_runs = sorted(set(committed) - included)
+        current = prev
+        if new_runs and (batch_id + 1) not in store.versions(spark, totals_root):
+            rows = spark.read.parquet(f"{ingest_root}/quotes").where(F.col("run").isin(new_runs))
+            sums = tables.partial_sums(rows, [])
+            if prev:
+                sums = tables.fold_partial_sums(spark.read.parquet(f"{prev}/sums").unionByName(sums))
+            staged = store.staging_dir(totals_root)
+            sums.write.parquet(f"{staged}/sums")
+            spark.createDataFrame([(r,) for r in sorted(included | set(new_runs))], "run string").write.parquet(
+                f"{staged}/runs")
+            current = store.publish(spark, staged, totals_root, batch_id + 1)
+        elif new_runs:
+            current = store.version_dir(totals_root, batch_id + 1)
+        summary = tables.summary_from_contributions(spark.read.parquet(f"{current}/sums"))
         kwargs = {"max_entries": max_entries} if max_entries else {}
-        batch.write_reports_from_summary(spark, spark.read.parquet(f"{work}/summary"), f"{root}/reports", **kwargs)
+        batch.write_reports_from_summary(spark, summary, f"{root}/reports", **kwargs)
 
     run_available(stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
 
