@@ -78,6 +78,6 @@ def quote_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def file_date(file_name: str | Column = "file_name") -> Column:
-    """The date in a delivered file's folder name (incoming/YYYYMMDD/)."""
+    """The date in a delivered file's folder name (incoming/YYYYMMDD/); NULL when there is none."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.to_date(F.regexp_extract(c, FILE_DATE_PATTERN, 1), "yyyyMMdd")
+    return F.try_to_timestamp(F.regexp_extract(c, FILE_DATE_PATTERN, 1), F.lit("yyyyMMdd")).cast("date")
