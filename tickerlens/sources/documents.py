@@ -139,7 +139,7 @@ def read_set(spark: SparkSession, set_dir: str) -> DataFrame:
     path = F.input_file_name()
     return raw.select(
         F.regexp_extract(path, r"/report=([^/]+)\.json/shard=", 1).alias("report"),
-        F.regexp_extract(path, r"shard=([0-9]+)", 1).cast("int").alias("shard"),
+        F.regexp_extract(path, r"shard=([0-9]+)", 1).try_cast("int").alias("shard"),
         F.col("value").alias("body"),
     )
 
