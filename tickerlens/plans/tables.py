@@ -120,9 +120,9 @@ def partial_sums(quotes: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def fold_partial_sums(parts: DataFrame) -> DataFrame:
-    """Add up partial sums of the same name (they are associative)."""
-    return parts.groupBy(S.NAME).agg(
+def fold_partial_sums(parts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Add up partial sums of the same name (and ``by`` columns); they are associative."""
+    return parts.groupBy(*(by or []), S.NAME).agg(
         *[F.sum(c).alias(c) for c in ("quote_rows", "sum_trades", "sum_price", "n_price", "sum_pct", "sum_amount", "sum_gain")]
     )
 
@@ -152,21 +152,36 @@ def summary_from_contributions(parts: DataFrame) -> DataFrame:
 def merge_summary(spark: SparkSession, quotes_batch: DataFrame, root: str) -> str:
     """Merge the quotes of the trading dates in a batch into the stored summary.
 
-    Each date's partial sums replace that date's earlier ones; the summary is
-    then rebuilt from the partial sums (never from the quotes) and published
-    as a new version.
+    Each date's partial sums replace that date's earlier ones. The months
+    holding those dates are then re-folded into monthly partial sums, and the
+    summary is folded from the monthly sums (never from the quotes, and not
+    from every day of history) and published as a new version.
     """
-    parts_root = f"{root}/contributions"
+    parts_root, months_root = f"{root}/contributions", f"{root}/months"
+    contributions = date_contributions(quotes_batch)
     (
-        by_date_for_write(date_contributions(quotes_batch))
+        by_date_for_write(contributions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(S.TRADE_DATE)
         .parquet(parts_root)
     )
+    month = F.trunc(F.col(S.TRADE_DATE), "month").alias("month")
+    touched = quotes_batch.select(month).distinct()
+    stored = spark.read.parquet(parts_root).withColumn("month", month)
+    monthly = fold_partial_sums(stored.join(touched, "month", "left_semi"), ["month"])
+    staged_months = store.staging_dir(root)
+    monthly.write.parquet(staged_months)
+    (
+        spark.read.parquet(staged_months).hint("rebalance", "month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(months_root)
+    )
     summary_root = f"{root}/summary"
     staged = store.staging_dir(summary_root)
-    summary_from_contributions(spark.read.parquet(parts_root)).write.parquet(staged)
+    summary_from_contributions(spark.read.parquet(months_root)).write.parquet(staged)
     return store.publish(spark, staged, summary_root)
 
 
