@@ -5,9 +5,10 @@
 - A latest-version table keyed by (name, trade_date, feed): a merge rewrites
   only the trading dates the batch touches, and merging the same rows again
   changes nothing.
-- A per-name summary kept current from per-date partial sums; re-merging a
-  date replaces its contribution, and each merge publishes a whole new
-  summary version, so readers never see half a merge.
+- A per-name summary kept current from per-date partial sums, rolled up by
+  month; re-merging a date replaces its contribution, a merge re-folds only
+  the months it touched, and each merge publishes a whole new summary
+  version, so readers never see half a merge.
 - An ingest of delivered quote files that records the files it loaded and
   skips them on a rerun; a run that stops before its commit leaves no rows
   visible and its files are loaded again by the next run.
