@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.shipping import ship_with_tasks
+from tickerlens.sources import store
 
 ship_with_tasks(__name__)
 
@@ -47,9 +48,11 @@ def heavy_names(df: DataFrame, name_col: str, min_share: float, local_share: flo
     undercounts by less than local_share of all rows; share = est_rows / N.
     """
     local = df.select(F.col(name_col).alias("name")).mapInPandas(_local_counts(local_share), _SCHEMA)
-    merged = local.groupBy("is_total", "name").agg(F.sum("cnt").alias("cnt"))
-    # An unfiltered conditional sum keeps this subquery's plan identical to the
-    # main branch up to the shuffle, so Spark reuses that exchange.
+    # The merged candidates are few (at most 1/local_share per task); storing
+    # them keeps the data to a single pass, and both the total and the final
+    # filter read the stored copy.
+    store.work_root(df.sparkSession)
+    merged = local.groupBy("is_total", "name").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
     total = merged.select(F.sum(F.when(F.col("is_total"), F.col("cnt")))).scalar()
     cands = merged.where(~F.col("is_total"))
     out = cands.select(
