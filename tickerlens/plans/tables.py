@@ -171,10 +171,8 @@ def merge_summary(spark: SparkSession, quotes_batch: DataFrame, root: str) -> st
     touched = quotes_batch.select(month).distinct()
     stored = spark.read.parquet(parts_root).withColumn("month", month)
     monthly = fold_partial_sums(stored.join(touched, "month", "left_semi"), ["month"])
-    staged_months = store.staging_dir(root)
-    monthly.write.parquet(staged_months)
     (
-        spark.read.parquet(staged_months).hint("rebalance", "month")
+        monthly.hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
