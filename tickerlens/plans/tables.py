@@ -212,7 +212,7 @@ def ingest_quote_files(spark: SparkSession, lines: DataFrame, root: str) -> str
     files = lines.select("file_name").distinct()
     if files.isEmpty():
         return None
-    run = uuid.uuid4().hex
+    run = f"r{uuid.uuid4().hex}"  # a letter first, so the folder value always reads back as text
     quote_files.load_quote_lines(lines).withColumn("file_date", quote_files.file_date()).select(
         *INGEST_COLUMNS
     ).write.parquet(f"{root}/quotes/run={run}")

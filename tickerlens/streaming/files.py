@@ -9,7 +9,6 @@ each landing file exactly once and records that in its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerlens import schema as S
 from tickerlens.plans import batch, tables
@@ -54,23 +53,22 @@ def run_report_refresh(stream: DataFrame, root: str, checkpoint: str, max_entrie
         if not committed:
             return
         prev = store.latest_version_dir(spark, totals_root)
-        included = (
-            {r.run for r in spark.read.parquet(f"{prev}/runs").select("run").collect()} if prev else set()
-        )
-        new_runs = sorted(set(committed) - included)
+        committed_runs = spark.createDataFrame([(r,) for r in committed], "run string")
+        new_runs = committed_runs
+        if prev:
+            new_runs = committed_runs.join(spark.read.parquet(f"{prev}/runs"), "run", "left_anti")
         current = prev
-        if new_runs and (batch_id + 1) not in store.versions(spark, totals_root):
-            rows = spark.read.parquet(f"{ingest_root}/quotes").where(F.col("run").isin(new_runs))
-            sums = tables.partial_sums(rows, [])
-            if prev:
-                sums = tables.fold_partial_sums(spark.read.parquet(f"{prev}/sums").unionByName(sums))
-            staged = store.staging_dir(totals_root)
-            sums.write.parquet(f"{staged}/sums")
-            spark.createDataFrame([(r,) for r in sorted(included | set(new_runs))], "run string").write.parquet(
-                f"{staged}/runs")
-            current = store.publish(spark, staged, totals_root, batch_id + 1)
-        elif new_runs:
+        if not new_runs.isEmpty():
             current = store.version_dir(totals_root, batch_id + 1)
+            if (batch_id + 1) not in store.versions(spark, totals_root):
+                rows = spark.read.parquet(f"{ingest_root}/quotes").join(new_runs, "run", "left_semi")
+                sums = tables.partial_sums(rows, [])
+                if prev:
+                    sums = tables.fold_partial_sums(spark.read.parquet(f"{prev}/sums").unionByName(sums))
+                staged = store.staging_dir(totals_root)
+                sums.write.parquet(f"{staged}/sums")
+                committed_runs.write.parquet(f"{staged}/runs")
+                current = store.publish(spark, staged, totals_root, batch_id + 1)
         summary = tables.summary_from_contributions(spark.read.parquet(f"{current}/sums"))
         kwargs = {"max_entries": max_entries} if max_entries else {}
         batch.write_reports_from_summary(spark, summary, f"{root}/reports", **kwargs)
