@@ -2,7 +2,6 @@ import math
 import random
 import struct
 
-from pyspark.sql import functions as F
 
 from tickerlens.functions.columns import parse_float, parse_int
 from tests import brute
