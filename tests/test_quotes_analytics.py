@@ -15,6 +15,7 @@ QUOTE_CASES = [
     (quality.latest_quotes, quality.LATEST_QUOTES_SQL, False),
     (screens.price_volatility, screens.PRICE_VOLATILITY_SQL, False),
     (screens.price_trend, screens.PRICE_TREND_SQL, False),
+    (screens.price_trend_by_feed, screens.PRICE_TREND_BY_FEED_SQL, False),
     (screens.stable_rising_screen, screens.STABLE_RISING_SCREEN_SQL, True),
     (screens.gain_loss_counts, screens.GAIN_LOSS_COUNTS_SQL, False),
     (screens.price_change_histogram, screens.PRICE_CHANGE_HISTOGRAM_SQL, False),

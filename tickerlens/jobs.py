@@ -101,6 +101,10 @@ def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.price_trend(read_quotes(spark, data_dir))
 
 
+def price_trend_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screens.price_trend_by_feed(read_quotes(spark, data_dir))
+
+
 def stable_rising_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.stable_rising_screen(read_quotes(spark, data_dir))
 

@@ -27,18 +27,18 @@ def price_volatility(quotes: DataFrame) -> DataFrame:
     return out.withColumn("cv", cv)
 
 
-def _trend_inputs(quotes: DataFrame) -> DataFrame:
+def _trend_inputs(quotes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return quotes.where(usable(S.PRICE) & F.col(S.TRADE_DATE).isNotNull()).select(
-        S.NAME, day_number(S.TRADE_DATE).cast("double").alias("x"), F.col(S.PRICE).cast("double").alias("y")
+        S.NAME, *by, day_number(S.TRADE_DATE).cast("double").alias("x"), F.col(S.PRICE).cast("double").alias("y")
     )
 
 
-def price_trend(quotes: DataFrame) -> DataFrame:
-    """Least-squares line of price on trading day per name, with r squared.
+def price_trend(quotes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Least-squares line of price on trading day per name (and ``by`` columns), with r squared.
 
-    Names need two rows on two distinct days; r2 is NULL when all prices are equal.
+    Groups need two rows on two distinct days; r2 is NULL when all prices are equal.
     """
-    out = _trend_inputs(quotes).groupBy(S.NAME).agg(
+    out = _trend_inputs(quotes, by).groupBy(S.NAME, *by).agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
@@ -48,7 +48,13 @@ def price_trend(quotes: DataFrame) -> DataFrame:
     )
     out = out.where((F.col("n") >= 2) & (F.col("_x1") > F.col("_x0")))
     r2 = F.when(F.col("_y1") > F.col("_y0"), F.col("_r2"))
-    return out.select(S.NAME, "n", "slope", "intercept", r2.alias("r2"))
+    return out.select(S.NAME, *by, "n", "slope", "intercept", r2.alias("r2"))
+
+
+def price_trend_by_feed(quotes: DataFrame) -> DataFrame:
+    """The price trend of each name as each feed reports it, to see whether vendors
+    disagree on direction; the same fit as price_trend, per (name, feed)."""
+    return price_trend(quotes, (S.FEED,))
 
 
 def stable_rising_screen(quotes: DataFrame, k: int = 20, min_rows: int = 10, max_cv: float = 0.1) -> DataFrame:
@@ -123,3 +129,11 @@ PRICE_CHANGE_HISTOGRAM_SQL = """
 SELECT CAST(floor(change_pct) AS INT) AS bucket, COUNT(*) AS quote_rows, COUNT(DISTINCT name) AS names
 FROM quotes WHERE change_pct IS NOT NULL AND NOT isnan(change_pct) GROUP BY 1
 """
+
+PRICE_TREND_BY_FEED_SQL = """
+WITH t AS (SELECT name, feed, CAST(trade_date - DATE '1970-01-01' AS DOUBLE) AS x, CAST(price AS DOUBLE) AS y
+           FROM quotes WHERE price IS NOT NULL AND NOT isnan(price) AND trade_date IS NOT NULL)
+SELECT name, feed, COUNT(*) AS n, REGR_SLOPE(y, x) AS slope, REGR_INTERCEPT(y, x) AS intercept,
+       CASE WHEN MAX(y) > MIN(y) THEN REGR_R2(y, x) END AS r2
+FROM t GROUP BY name, feed HAVING COUNT(*) >= 2 AND MAX(x) > MIN(x)
+"""
