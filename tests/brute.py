@@ -237,3 +237,18 @@ def run_change_rows(docs_full):
             out += [(report, cur, prev, n, "entered") for n in runs[cur] - runs[prev]]
             out += [(report, cur, prev, n, "left") for n in runs[prev] - runs[cur]]
     return out
+
+
+def price_series_rows(docs_with_path):
+    out = []
+    for doc_id, path, body in docs_with_path:
+        if path is None or not path.endswith("tradeDaysPrice.json"):
+            continue
+        d = load_json(body)
+        if not isinstance(d, list):
+            continue
+        for i, e in enumerate(d):
+            e = e if isinstance(e, list) else None
+            out.append((doc_id, i + 1, text(e[0]) if e and len(e) > 0 else None,
+                        num(e[1]) if e and len(e) > 1 else None))
+    return out
