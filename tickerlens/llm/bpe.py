@@ -40,21 +40,32 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
 
 
 class Remembered(dict):
-    """Results by key, each made at first use and kept up to a number of them."""
+    """Results by key, each made at first use. Half as many as may be held are
+    the latest ones; when those are full, they replace the older half, from
+    which results that are used again come back."""
 
     def __init__(self, make, make_all=None) -> None:
         self.make = make
         self.make_all = make_all or (lambda keys: map(make, keys))
+        self.older: dict = {}
 
-    def learn(self, keys: list) -> None:
-        if len(self) >= REMEMBERED:
+    def _make_room(self) -> None:
+        if len(self) >= REMEMBERED // 2:
+            self.older = self.copy()
             self.clear()
+
+    def learn(self, keys: set) -> None:
+        """Make results for keys that aren't among the latest, in sorted order."""
+        self._make_room()
+        again = self.older.keys() & keys
+        self.update((k, self.older[k]) for k in again)
+        keys = sorted(keys - again)
         self.update(zip(keys, self.make_all(keys)))
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = made = self.make(key)
+        self._make_room()
+        made = self.older.get(key)
+        self[key] = made = self.make(key) if made is None else made
         return made
 
 
@@ -195,7 +206,7 @@ def encoded(texts: Iterable[str], known: Remembered) -> Iterator[list]:
     texts = iter(texts)
     while some := list(islice(texts, 256)):
         chunks = [CHUNKS.findall(t or "") for t in some]
-        known.learn(sorted(set().union(*chunks) - known.keys()))
+        known.learn(set().union(*chunks) - known.keys())
         for c in chunks:
             yield list(map(known.__getitem__, c))
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_numbers
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -77,7 +77,8 @@ def remembered_tokenizer(tokenizer_json: str) -> Remembered:
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def ids(chunks: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        found = (x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
+        return [pack_numbers(f"<{len(x)}I", *x) for x in found]
 
     return Remembered(lambda chunk: ids([chunk])[0], ids)
 
@@ -103,7 +104,7 @@ def pack(
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     id_type = docs.schema[id_column].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
+    end = pack_numbers("<I", end_id)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = remembered_tokenizer(tokenizer.value)
