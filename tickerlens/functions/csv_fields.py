@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 # One field: a quoted field (closed, with any trailing text, or open to the
 # end of the line), an unquoted field, or an empty field.
-FIELD = r'"(?:[^"]|"")*(?:"[^,]*|$)|[^,"][^,]*|'
-_CLOSED = r'^"((?:[^"]|"")*)"(.*)$'
+# Repetitions never give back what they took: fields of any length then match
+# without recursion.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+(?:"[^,]*|$)|[^,"][^,]*|'
+_CLOSED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 
 def _unquote(token: Column) -> Column:

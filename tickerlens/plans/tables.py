@@ -206,8 +206,8 @@ def ingest_quote_files(spark: SparkSession, lines: DataFrame, root: str) -> str
     picked up again. Returns the run id, or None when nothing was new.
     """
     loaded_root = f"{root}/loaded"
-    if store.list_children(spark, loaded_root):
-        done = spark.read.parquet(loaded_root).select("file_name")
+    if runs := committed_runs(spark, root):
+        done = spark.read.parquet(*(f"{loaded_root}/{r}" for r in runs)).select("file_name")
         lines = lines.join(done, "file_name", "left_anti")
     files = lines.select("file_name").distinct()
     if files.isEmpty():
@@ -221,9 +221,14 @@ def ingest_quote_files(spark: SparkSession, lines: DataFrame, root: str) -> str
     return run
 
 
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the runs whose list of files was written to its end."""
+    loaded = f"{root}/loaded"
+    return [r for r in store.list_children(spark, loaded) if r.startswith("run=") and store.exists(spark, f"{loaded}/{r}/_SUCCESS")]
+
+
 def _committed(spark: SparkSession, root: str, part: str) -> DataFrame:
-    runs = spark.read.parquet(f"{root}/loaded").select("run").distinct()
-    return spark.read.parquet(f"{root}/{part}").join(runs, "run", "left_semi").drop("run")
+    return spark.read.parquet(*(f"{root}/{part}/{r}" for r in committed_runs(spark, root)))
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:

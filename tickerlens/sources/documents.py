@@ -168,7 +168,8 @@ def set_entries(docs: DataFrame) -> DataFrame:
     offsets = counts.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0))).select("report", "shard", "offset")
     e = o.select("report", "shard", F.posexplode("o.entries").alias("pos", "e")).join(offsets, ["report", "shard"])
     shape = F.col("report")
-    name = F.when(shape.isin("averagePrice", "weekPriceChange"), F.col("e.key")).when(
+    # The nested document repeats the name in its row, where a missing one stays null.
+    name = F.when(shape == "averagePrice", F.col("e.key")).when(shape == "weekPriceChange", F.get(F.col("e.inner"), 0)["item1"]).when(
         shape == "weeklyUpwardTrendRecommendation", F.col("e.rec_name")
     ).otherwise(F.col("e.item1"))
     first = F.get(F.col("e.inner"), 0)

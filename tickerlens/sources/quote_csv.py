@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tickerlens import schema as S
 from tickerlens.functions.columns import parse_float, parse_int
 
+#: Columns that a file may have; the five known ones can be any of them.
+MOST_COLUMNS = 16
+
 _OPTIONS = {
     "header": True,
     "escape": '"',
@@ -30,14 +33,24 @@ def write_quote_csv(quotes: DataFrame, path: str) -> None:
 
 
 def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read quote CSV files by header name into typed quotes (name, price, trades_7d, change_pct, change_amount)."""
-    raw = spark.read.options(**_OPTIONS).option("inferSchema", False).csv(path)
+    """Read a file or folder of quote CSV files into typed quotes (name, price,
+    trades_7d, change_pct, change_amount). Each file's columns bind by its own
+    header, so files may differ in their order and in further columns."""
+    columns = [f"c{i}" for i in range(MOST_COLUMNS)]
+    options = _OPTIONS | {"header": False, "multiLine": True}
+    raw = spark.read.schema(", ".join(f"{c} string" for c in columns)).options(**options).csv(path)
+    headers = [S.HEADER_OF[c] for c in S.CSV_COLUMNS]
+    raw = raw.select(F.input_file_name().alias("file"), F.array(*columns).alias("fields"))
+    labels = F.transform("fields", lambda x: F.regexp_replace(x, "^\ufeff", ""))
+    is_header = F.forall(F.array(*map(F.lit, headers)), lambda h: F.coalesce(F.array_contains(labels, h), F.lit(False)))
+    orders = raw.where(is_header).select("file", labels.alias("labels")).distinct()
+    rows = raw.where(~is_header).join(orders, "file")
 
     def field(c: str):
-        return F.col(f"`{S.HEADER_OF[c]}`")
+        return F.get("fields", F.array_position("labels", S.HEADER_OF[c]).cast("int") - 1)
 
     name = field(S.NAME)
-    return raw.select(
+    return rows.select(
         F.when(name != "", name).alias(S.NAME),
         parse_float(field(S.PRICE)).alias(S.PRICE),
         parse_int(field(S.TRADES)).alias(S.TRADES),
