@@ -142,8 +142,9 @@ def compared(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
 
 
 def differences(stars: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs of a family's members that may be alike though not both like their
-    leader. `stars` has leaders as a and members as b.
+    """Pairs of a family's members that may be alike though nothing links them
+    yet. `stars` has leaders as a, members as b and the component that each
+    member is in so far; at least one of such a pair is unlike the leader.
 
     A member's differences are what it has beside the leader, then what it
     lacks. In that order the first differences of similar members, one more than
@@ -153,7 +154,7 @@ def differences(stars: DataFrame, like: Likeness) -> DataFrame:
     more, less = F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b")
     n = F.size("set_b")
     rows = stars.select(
-        F.col("a").alias("leader"), F.col("b").alias("member"), n.alias("n"), "linked", (F.size(more) + F.size(less)).alias("differs"),
+        F.col("a").alias("leader"), F.col("b").alias("member"), n.alias("n"), "component", (F.size(more) + F.size(less)).alias("differs"),
         (F.size(less) - F.size(more)).alias("loss"), F.sort_array(more).alias("more"), F.sort_array(less).alias("less"),
         F.floor(n * (like.b - like.a) / like.a + 1).cast("int").alias("first"),
     )
@@ -161,12 +162,12 @@ def differences(stars: DataFrame, like: Likeness) -> DataFrame:
         F.concat(F.transform("more", lambda t: F.struct(t.alias("token"), F.lit(True).alias("adds"))), F.transform("less", lambda t: F.struct(t.alias("token"), F.lit(False).alias("adds")))),
         F.lit(1), F.col("first"),
     )
-    one = stored(rows.select("leader", "member", "n", "linked", "differs", "loss", F.explode(tokens).alias("t")).select("leader", "t.token", "t.adds", "member", "n", "linked", "differs", "loss"), JOB)
-    two = one.toDF("leader", "token", "adds", "member_b", "n_b", "linked_b", "differs_b", "loss_b")
+    one = stored(rows.select("leader", "member", "n", "component", "differs", "loss", F.explode(tokens).alias("t")).select("leader", "t.token", "t.adds", "member", "n", "component", "differs", "loss"), JOB)
+    two = one.toDF("leader", "token", "adds", "member_b", "n_b", "component_b", "differs_b", "loss_b")
     most = like.apart(F.col("n") + F.col("n_b"))
     lossy = (F.col("loss_b") >= F.col("differs") - most) & (F.col("loss") >= F.col("differs_b") - most)
     met = one.join(two, ["leader", "token", "adds"]).where(
-        (F.col("member") < F.col("member_b")) & ~(F.col("linked") & F.col("linked_b")) & like.sizes_fit(F.col("n"), F.col("n_b"))
+        (F.col("member") < F.col("member_b")) & (F.col("component") != F.col("component_b")) & like.sizes_fit(F.col("n"), F.col("n_b"))
         & (F.abs(F.col("differs") - F.col("differs_b")) <= most) & (F.col("adds") | lossy)
     )
     return met.select(F.col("member").alias("a"), F.col("member_b").alias("b")).distinct()
@@ -220,9 +221,11 @@ def groups(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (4, 5),
     sets = stored(sets_of(rows, needed.distinct().select(F.col("needed").cast("string").alias("needed")), width), JOB)
 
     stars = stored(compared(stars, sets, like), JOB)
-    rest = compared(differences(stars, like), sets, like)
     links = compared(pairs, sets, like).where("linked").select("a", "b").unionByName(stars.where("linked").select("a", "b"))
-    found = components(links.unionByName(rest.where("linked").select("a", "b")))
+    found = components(links)
+    stars = stars.join(found, F.col("b") == F.col("node"), "left").withColumn("component", F.coalesce("component", "b"))
+    rest = stored(compared(differences(stars, like), sets, like).where("linked").select("a", "b"), JOB)
+    found = components(rest.unionByName(found.toDF("a", "b")))
 
     named_classes = classes.select("n", "high", "low", "class").join(found, F.col("class") == F.col("node"), "left")
     named_classes = stored(named_classes.select("n", "high", "low", F.coalesce("component", "class").alias("component")), JOB)
