@@ -9,6 +9,7 @@ already encoded, and limits the work after an edit to its neighbourhood.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -45,6 +46,7 @@ class Remembered(dict):
     which results that are used again come back."""
 
     def __init__(self, make, make_all=None) -> None:
+        gc.set_threshold(200_000)  # each full collection visits all that is held here
         self.make = make
         self.make_all = make_all or (lambda keys: map(make, keys))
         self.older: dict = {}
