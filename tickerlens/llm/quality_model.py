@@ -27,11 +27,11 @@ def structure(text: Column, words: Column) -> Column:
     chars = F.greatest(F.char_length(F.translate(text, SPACES, "")), F.lit(1)).cast("double")
     n = F.greatest(F.size(words), F.lit(1)).cast("double")
     without = lambda symbols: (F.char_length(text) - F.char_length(F.translate(text, symbols, ""))) / chars
-    lower = F.char_length(F.regexp_replace(text, "[^\\p{Lu}]", "")) / chars
+    capitals = (F.char_length(text) - F.char_length(F.regexp_replace(text, "\\p{Lu}+", ""))) / chars
     repeats = F.size(F.filter(F.transform(words, lambda w, i: w == F.get(words, i + 1)), lambda same: same)) / n
     return F.array(
         without("#*$%&<>=_~^"), without("|"), without("!?"), without("0123456789"), without(".,;:"), without("\n"),
-        lower, repeats, F.size(F.array_distinct(words)) / n, chars / n / 10, F.log1p(chars) / 10,
+        capitals, repeats, F.size(F.array_distinct(words)) / n, chars / n / 10, F.log1p(chars) / 10,
     )
 
 
