@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.bpe import Remembered
@@ -79,7 +79,8 @@ WORD_CODES = Remembered(xxhash.xxh3_64_intdigest)
 
 
 def signatures(docs: DataFrame, width: int, like: Likeness) -> DataFrame:
-    """Per document: the size of its set, a 128-bit hash of it and its prefix."""
+    """Per document: the size of its set, a 128-bit hash of it, its prefix and
+    one of that."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -87,10 +88,11 @@ def signatures(docs: DataFrame, width: int, like: Likeness) -> DataFrame:
             for key, text in zip(batch["id"], batch["text"]):
                 found = shingles(text, width, WORD_CODES)
                 high, low = divmod(xxhash.xxh3_128_intdigest(found.tobytes()), 1 << 64)
-                rows.append((key, len(found), high - (1 << 63), low - (1 << 63), found[: like.prefix(len(found))].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "n", "high", "low", "prefix"])
+                prefix = found[: like.prefix(len(found))]
+                rows.append((key, len(found), high - (1 << 63), low - (1 << 63), xxhash.xxh3_128_digest(prefix.tobytes()), prefix.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["id", "n", "high", "low", "start", "prefix"])
 
-    return docs.mapInPandas(run, "id string, n bigint, high bigint, low bigint, prefix array<bigint>")
+    return docs.mapInPandas(run, "id string, n bigint, high bigint, low bigint, start binary, prefix array<bigint>")
 
 
 def sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -146,29 +148,35 @@ def differences(stars: DataFrame, like: Likeness) -> DataFrame:
     yet. `stars` has leaders as a, members as b and the component that each
     member is in so far; at least one of such a pair is unlike the leader.
 
-    A member's differences are what it has beside the leader, then what it
-    lacks. In that order the first differences of similar members, one more than
-    the places in which they may differ, have one in common. Without a common
-    addition, a pair must lack more than it adds to make up for it.
+    A member's differences are what it has beside the leader and what it lacks.
+    In any one order of them, the first differences of similar members, one more
+    than the places in which they may differ, have one in common. Differences
+    that are rare in the family come first. Most members have too many that
+    nobody shares to be like anyone; a part of all tokens suffices to tell.
     """
-    more, less = F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b")
     n = F.size("set_b")
     rows = stars.select(
-        F.col("a").alias("leader"), F.col("b").alias("member"), n.alias("n"), "component", (F.size(more) + F.size(less)).alias("differs"),
-        (F.size(less) - F.size(more)).alias("loss"), F.sort_array(more).alias("more"), F.sort_array(less).alias("less"),
+        F.col("a").alias("leader"), F.col("b").alias("member"), n.alias("n"), "component",
         F.floor(n * (like.b - like.a) / like.a + 1).cast("int").alias("first"),
+        F.concat(F.sort_array(F.array_except("set_b", "set_a")), F.sort_array(F.array_except("set_a", "set_b"))).alias("tokens"),
     )
-    tokens = F.slice(
-        F.concat(F.transform("more", lambda t: F.struct(t.alias("token"), F.lit(True).alias("adds"))), F.transform("less", lambda t: F.struct(t.alias("token"), F.lit(False).alias("adds")))),
-        F.lit(1), F.col("first"),
-    )
-    one = stored(rows.select("leader", "member", "n", "component", "differs", "loss", F.explode(tokens).alias("t")).select("leader", "t.token", "t.adds", "member", "n", "component", "differs", "loss"), JOB)
-    two = one.toDF("leader", "token", "adds", "member_b", "n_b", "component_b", "differs_b", "loss_b")
-    most = like.apart(F.col("n") + F.col("n_b"))
-    lossy = (F.col("loss_b") >= F.col("differs") - most) & (F.col("loss") >= F.col("differs_b") - most)
-    met = one.join(two, ["leader", "token", "adds"]).where(
+    place = ["leader", "token"]
+
+    def holders(one: DataFrame) -> DataFrame:
+        return one.groupBy(place).agg(F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("meets"))
+
+    part = F.filter("tokens", lambda t: F.pmod(t, F.lit(4)) == 0)
+    some = stored(rows.select("leader", "member", "component", "first", F.explode(part).alias("token")), JOB)
+    alone = some.join(holders(some).where("not meets"), place).groupBy("leader", "member", "first").count().where("count >= first")
+    one = rows.join(alone, ["leader", "member"], "left_anti")
+    one = stored(one.select("leader", F.explode("tokens").alias("token"), "member", "n", "component", "first", F.size("tokens").alias("differs")), JOB)
+    rarest = Window.partitionBy("leader", "member").orderBy("holders", "token")
+    one = one.join(holders(one), place).withColumn("at", F.row_number().over(rarest)).where("at <= first and meets")
+    one = stored(one.select(*place, "member", "n", "component", "differs"), JOB)
+    two = one.toDF(*place, "member_b", "n_b", "component_b", "differs_b")
+    met = one.join(two, place).where(
         (F.col("member") < F.col("member_b")) & (F.col("component") != F.col("component_b")) & like.sizes_fit(F.col("n"), F.col("n_b"))
-        & (F.abs(F.col("differs") - F.col("differs_b")) <= most) & (F.col("adds") | lossy)
+        & (F.abs(F.col("differs") - F.col("differs_b")) <= like.apart(F.col("n") + F.col("n_b")))
     )
     return met.select(F.col("member").alias("a"), F.col("member_b").alias("b")).distinct()
 
@@ -209,11 +217,12 @@ def groups(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (4, 5),
     rows = docs.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
     signed = stored(signatures(rows, width, like).withColumn("id", F.col("id").cast("bigint")), JOB)
     named = signed.where("n > 0 and id is not null")
-    classes = stored(named.groupBy("n", "high", "low").agg(F.min("id").alias("class"), F.min_by("prefix", "id").alias("prefix")), JOB)
-    grouped = stored(classes.groupBy("n", "prefix").agg(F.min("class").alias("group"), F.count("*").alias("members")), JOB)
-    members = stored(classes.join(grouped.select("n", "prefix", "group"), ["n", "prefix"]).select("class", "group"), JOB)
+    classes = stored(named.groupBy("n", "high", "low", "start").agg(F.min("id").alias("class")), JOB)
+    grouped = stored(classes.groupBy("n", "start").agg(F.min("class").alias("group"), F.count("*").alias("members")), JOB)
+    members = stored(classes.join(grouped.select("n", "start", "group"), ["n", "start"]).select("class", "group"), JOB)
 
-    pairs, led = candidates(grouped, like)
+    prefixes = named.groupBy(F.col("id").alias("group")).agg(F.first("prefix").alias("prefix"))
+    pairs, led = candidates(grouped.join(prefixes, "group"), like)
     pairs = pairs.join(members.toDF("a", "group"), "group").join(members.toDF("b", "group_b"), "group_b")
     pairs = stored(pairs.where("group != group_b or a < b").select("a", "b"), JOB)
     stars = stored(led.join(members, "group").select(F.col("leader").alias("a"), F.col("class").alias("b")).where("a != b"), JOB)
