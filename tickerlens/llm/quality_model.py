@@ -7,40 +7,67 @@ is a difference of squares, a text is scored in time linear in its words.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.quality_rules import SPACES, words_of
-from tickerlens.llm.spans import let
+from tickerlens.llm.bpe import Remembered
 
 #: Labelled rows that training takes at most, about.
 MOST_EXAMPLES = 20_000
 HASHED_TO = 1 << 12
-
-
-def structure(text: Column, words: Column) -> Column:
-    """Shares and figures that tell prose from lists, markup and shouting."""
-    chars = F.greatest(F.char_length(F.translate(text, SPACES, "")), F.lit(1)).cast("double")
-    n = F.greatest(F.size(words), F.lit(1)).cast("double")
-    without = lambda symbols: (F.char_length(text) - F.char_length(F.translate(text, symbols, ""))) / chars
-    capitals = (F.char_length(text) - F.char_length(F.regexp_replace(text, "\\p{Lu}+", ""))) / chars
-    repeats = F.size(F.filter(F.transform(words, lambda w, i: w == F.get(words, i + 1)), lambda same: same)) / n
-    return F.array(
-        without("#*$%&<>=_~^"), without("|"), without("!?"), without("0123456789"), without(".,;:"), without("\n"),
-        capitals, repeats, F.size(F.array_distinct(words)) / n, chars / n / 10, F.log1p(chars) / 10,
-    )
-
-
-def featured(docs: DataFrame, text_column: str) -> DataFrame:
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    made = let(words_of(text), lambda w: F.struct(F.transform(w, F.lower).alias("words"), structure(text, w).alias("figures")))
-    rows = docs.withColumn("made", made)
-    rows = rows.withColumn("words", F.col("made.words"))
-    return rows.withColumns({f"figure_{i}": F.get(F.col("made.figures"), F.lit(i)) for i in range(11)}).drop("made")
+#: Texts whose features are in memory together.
+AT_ONCE = 256
+
+BUCKETS = Remembered(lambda word: xxhash.xxh3_64_intdigest(word) % HASHED_TO)
+SPACES = b" \t\n\x0b\f\r"
+#: Kinds of characters whose share of a text tells prose from lists, markup and shouting.
+KINDS = (b"#*$%&<>=_~^", b"|", b"!?", b"0123456789", b".,;:", b"\n", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+FIGURES = len(KINDS) + 4
+
+
+def features(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, frequencies of its hashed words, and figures on its structure."""
+    words_in, figures = np.zeros((len(texts), HASHED_TO)), np.zeros((len(texts), FIGURES))
+    for i, text in enumerate(texts):
+        data = (text or "").encode("utf-8", "replace")
+        words = data.lower().split()
+        buckets = np.fromiter(map(BUCKETS.__getitem__, words), np.int64, len(words))
+        counts = np.bincount(buckets, minlength=HASHED_TO).astype(float)
+        words_in[i] = counts / max(1.0, np.sqrt(counts @ counts))
+        n, chars = max(1, len(words)), max(1, len(data.translate(None, SPACES)))
+        shares = [(len(data) - len(data.translate(None, kind))) / chars for kind in KINDS]
+        repeats = np.count_nonzero(buckets[1:] == buckets[:-1])
+        figures[i] = [*shares, repeats / n, len(set(words)) / n, chars / n / 10, np.log1p(chars) / 10]
+    return words_in, figures
+
+
+def examples(labelled: DataFrame) -> DataFrame:
+    """Label and features of some texts, as vectors."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), AT_ONCE):
+                some = batch.iloc[at : at + AT_ONCE]
+                words_in, figures = features(some["text"])
+                yield pd.DataFrame({
+                    "label": some["label"].to_numpy(),
+                    "buckets": [np.flatnonzero(row).astype(np.int32) for row in words_in],
+                    "frequencies": [row[row > 0] for row in words_in],
+                    "figures": list(figures),
+                })
+
+    found = labelled.mapInPandas(run, "label double, buckets array<int>, frequencies array<double>, figures array<double>")
+    sparse = F.udf(lambda at, values: SparseVector(HASHED_TO, at, values), VectorUDT())
+    return found.select("label", sparse("buckets", "frequencies").alias("words"), array_to_vector("figures").alias("figures"))
 
 
 class QualityModel:
@@ -48,30 +75,39 @@ class QualityModel:
 
     def __init__(self, labelled: DataFrame, text_column: str = "text", label_column: str = "quality") -> None:
         rows = labelled.where(F.col(label_column).isin(0, 1)).select(F.col(text_column).alias("text"), F.col(label_column).cast("double").alias("label"))
+        rows = examples(rows).persist()
         share = rows.agg(F.avg("label")).first()[0]
         #: With labels of one kind only, every text has that one's score.
         self.constant = 1.0 if share is None else share if share in (0.0, 1.0) else None
-        if self.constant is not None:
-            return
-        rows = featured(rows, "text").persist()
-        hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_TO)
-        normal = Normalizer(inputCol="counts", outputCol="frequencies")
-        figures = VectorAssembler(inputCols=[f"figure_{i}" for i in range(11)], outputCol="raw_figures")
-        scaler = StandardScaler(inputCol="raw_figures", outputCol="figures", withMean=True).fit(figures.transform(rows))
-        both = VectorAssembler(inputCols=["frequencies", "figures"], outputCol="features")
-        steps = [hashed, normal, figures, scaler, both]
-        machine = FMClassifier(factorSize=4, maxIter=120, stepSize=0.05, regParam=1e-3, initStd=0.01, seed=1)
-        self.model = PipelineModel([*steps, machine.fit(PipelineModel(steps).transform(rows))])
+        if self.constant is None:
+            scaler = StandardScaler(inputCol="figures", outputCol="scaled", withMean=True).fit(rows)
+            both = VectorAssembler(inputCols=["words", "scaled"], outputCol="features").transform(scaler.transform(rows))
+            machine = FMClassifier(factorSize=4, maxIter=120, miniBatchFraction=0.1, stepSize=0.05, regParam=1e-3, initStd=0.01, seed=1).fit(both)
+            self.mean, self.deviation = scaler.mean.toArray(), scaler.std.toArray()
+            self.intercept, self.linear, self.factors = machine.intercept, machine.linear.toArray(), machine.factors.toArray()
         rows.unpersist()
 
+    def score_texts(self, texts: pd.Series) -> np.ndarray:
+        """The sum over all pairs of features is half of the square of their sum
+        less the sum of their squares."""
+        words_in, figures = features(texts)
+        scaled = np.divide(figures - self.mean, self.deviation, out=np.zeros_like(figures), where=self.deviation > 0)
+        x = np.hstack([words_in, scaled])
+        pairs = ((x @ self.factors) ** 2 - x**2 @ self.factors**2).sum(axis=1) / 2
+        return 1 / (1 + np.exp(-np.clip(self.intercept + x @ self.linear + pairs, -500, 500)))
+
     def scores(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """All rows and columns with score, 0 to 1; a null text counts as
         empty. A column named score is replaced."""
         if self.constant is not None:
             return docs.withColumn("score", F.lit(self.constant))
-        rows = featured(docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text")), "text")
-        scored = self.model.transform(rows).withColumn("score", vector_to_array("probability")[1])
-        return scored.select(*(F.col("row").getField(c).alias(c) for c in docs.columns if c != "score"), "score")
+
+        def run(texts: pd.Series) -> pd.Series:
+            parts = [self.score_texts(texts.iloc[at : at + AT_ONCE]) for at in range(0, len(texts), AT_ONCE)]
+            return pd.Series(np.concatenate(parts) if parts else np.empty(0))
+
+        once = F.pandas_udf(run, "double").asNondeterministic()  # else a filter by score computes it again
+        return docs.withColumn("score", once(F.col(text_column)))
 
 
 def held_out(doc_id: Column) -> Column:
