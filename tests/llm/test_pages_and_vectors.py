@@ -24,7 +24,7 @@ def test_url_rules(spark, monkeypatch):
     monkeypatch.setattr(url_rules, "ROWS_PER_RANGE", 60)
     rng = random.Random(3)
     labels, parts = ["a", "b", "ab", "a-b", "net", "com", "É"], ["", "/", "/x", "/x/y", "/x/yz/", "?q=/x", "#/x"]
-    host = lambda: ".".join(rng.choice(labels) for _ in range(rng.randrange(1, 4)))
+    host = lambda: ".".join(rng.choice(labels) for _ in range(rng.randrange(1, 4)))
     rules = {(host(), rng.choice(["", "/", "/x", "/x/y"])): rng.choice(["allow", "block"]) for _ in range(40)}
     rules = [(h, p, v) for (h, p), v in rules.items()]
     urls = [None, "", "no address", "://", "http://", "HTTP://A.B.Net/x?y://z", "a://b://c"] + ["http://net/x"] * 200

@@ -47,7 +47,7 @@ def test_against_all_pairs(spark, monkeypatch, width, threshold):
     """Families around one text, copies of copies and shared passages, all made up."""
     monkeypatch.setattr(similar, "WARM", 6)
     rng = random.Random(width)
-    word = lambda: f"w{rng.randrange(3000)}"
+    word = lambda: f"w{rng.randrange(3000)}"
     base, passage = [word() for _ in range(120)], [word() for _ in range(40)]
     texts = [None, "", " \n", "one", "One", "one two", "one two", "a b c", "x " * 500]
     family = [edited(rng, base, rng.randrange(12)) for _ in range(90)]

@@ -35,7 +35,7 @@ def test_encoding_matches_public_tokenizer(spark, texts):
 
 def test_prefixes_after_edits():
     own, rng = codec(), random.Random(2)
-    some = lambda n: bytes(rng.choice(b"abc the ing") for _ in range(rng.randrange(n)))
+    some = lambda n: bytes(rng.choice(b"abc the ing") for _ in range(rng.randrange(n)))
     for _ in range(500):
         data, more, new = some(60), some(9), some(9)
         start = rng.randrange(len(data) + 1)

@@ -144,8 +144,8 @@ def search_cells(rows: DataFrame, queries: DataFrame, n_rows: dict[int, int], k:
     blocks = {c: (-(-n_rows.get(c, 0) // BLOCK), -(-n // BLOCK)) for c, n in n_queries.items() if n_rows.get(c)}
     spark = rows.sparkSession
     parts = F.broadcast(spark.createDataFrame([(c, r, q) for c, (r, q) in blocks.items()], "cell int, row_blocks int, query_blocks int"))
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     key = ["cell", "row_block", "query_block"]
     left = rows.join(parts, "cell").withColumn("row_block", own("row_blocks")).withColumn("query_block", every("query_blocks"))
     queries = queries.select("cell", "id", "vector", "reach").toDF("cell", "id", "vector", "reach")  # columns of its own

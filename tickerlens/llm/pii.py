@@ -68,7 +68,7 @@ def features(found: Column, before: Column) -> dict[str, Column]:
     """Format and context of a candidate, by name."""
     groups = F.regexp_extract_all(found, F.lit("[0-9]+"), F.lit(0))
     lengths = F.transform(groups, F.char_length)
-    count = lambda pattern: F.char_length(found) - F.char_length(F.regexp_replace(found, pattern, ""))
+    count = lambda pattern: F.char_length(found) - F.char_length(F.regexp_replace(found, pattern, ""))
     return {
         "digits": F.char_length(digits_of(found)), "groups": F.size(groups),
         "longest": F.array_max(lengths), "shortest": F.array_min(lengths),
@@ -80,7 +80,7 @@ def features(found: Column, before: Column) -> dict[str, Column]:
 
 def examples(spark: SparkSession) -> DataFrame:
     """Made-up numbers in known formats, some behind a telling word."""
-    draw = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
+    draw = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
     formats = F.array(*map(F.lit, PERSONAL + OTHER))
     rows = spark.range(EXAMPLES).withColumn("format_no", draw("format", len(PERSONAL + OTHER)))
     number = F.array_join(

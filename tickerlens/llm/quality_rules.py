@@ -39,9 +39,9 @@ def repeated_words(words: Column) -> Column:
             code = F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2))
             return F.shiftleft(code, PLACE_BITS).bitwiseOR(i.cast("bigint"))
 
-        place = lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
-        window = lambda x: F.slice(w, place(x) + 1, F.lit(3))
-        same = lambda a, b: (F.shiftright(a, PLACE_BITS) == F.shiftright(b, PLACE_BITS)) & (window(a) == window(b))
+        place = lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+        window = lambda x: F.slice(w, place(x) + 1, F.lit(3))
+        same = lambda a, b: (F.shiftright(a, PLACE_BITS) == F.shiftright(b, PLACE_BITS)) & (window(a) == window(b))
 
         def covered(places: Column) -> Column:
             return F.aggregate(

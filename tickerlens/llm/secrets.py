@@ -94,7 +94,7 @@ def chance_as_text(word: Column) -> Column:
     expected = F.char_length(word) * TEXT_CHANGES
 
     def tail(changes: Column) -> Column:
-        term = lambda i: F.exp(-expected + i * F.log(expected) - F.aggregate(F.sequence(F.lit(1), F.greatest(i, F.lit(1))), F.lit(0.0), lambda s, j: s + F.log(j.cast("double"))))
+        term = lambda i: F.exp(-expected + i * F.log(expected) - F.aggregate(F.sequence(F.lit(1), F.greatest(i, F.lit(1))), F.lit(0.0), lambda s, j: s + F.log(j.cast("double"))))
         below = F.when(changes > 0, F.aggregate(F.sequence(F.lit(0), F.greatest(changes - 1, F.lit(0))), F.lit(0.0), lambda s, i: s + term(i))).otherwise(0.0)
         return F.greatest(F.lit(0.0), 1 - below)
 
