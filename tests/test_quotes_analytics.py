@@ -39,6 +39,7 @@ LIST_CASES = [
     (watchlists.watchlist_mean_price, watchlists.WATCHLIST_MEAN_PRICE_SQL),
     (watchlists.watchlist_unknown_names, watchlists.WATCHLIST_UNKNOWN_NAMES_SQL),
     (watchlists.watchlist_gain_picks, watchlists.WATCHLIST_GAIN_PICKS_SQL),
+    (watchlists.watchlist_correlations, watchlists.WATCHLIST_CORRELATIONS_SQL),
 ]
 
 

@@ -179,6 +179,10 @@ def watchlist_gain_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_gain_picks(*_with_lists(spark, data_dir))
 
 
+def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlists.watchlist_correlations(*_with_lists(spark, data_dir))
+
+
 def feed_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_price_spread(read_quotes(spark, data_dir))
 
