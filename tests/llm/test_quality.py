@@ -39,6 +39,34 @@ def test_hosts(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_symbols_and_lines(spark):
+    good = [f"w{i}" for i in range(80)]
+    lines = [" ".join(good[i : i + 8]) for i in range(0, 80, 8)]
+    texts = {
+        "good": "\n".join(lines),
+        "heading again": "\n".join([*lines, lines[0]]),
+        "symbols": " ".join(w + "###" for w in good),
+        "lines": "\n".join(x for line in lines for x in (line, "read more")),
+    }
+    docs = spark.createDataFrame([(k, "host", t) for k, t in texts.items()] + [(f"other {i}", "host", texts["good"]) for i in range(20)], "doc_id string, source string, text string")
+    rows = {r["doc_id"]: r for r in quality_rules.judge(docs).collect()}
+    assert not any(rows[k]["base_failed"] for k in texts)
+    assert {k for k, r in rows.items() if not r["kept"]} == {"symbols", "lines"}
+
+
+def test_host_against_usual(spark):
+    good = " ".join(f"w{i}" for i in range(80))
+    rows = [(f"host{h}", "short" if i < (70 if h == 0 else 10 + h % 5) else good) for h in range(20) for i in range(100)]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "source string, text string"))
+    assert {r["source"] for r in judged.where("kept").select("source").distinct().collect()} == {f"host{h}" for h in range(1, 20)}
+
+
+def test_clean_documents_stay(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
+    judged = quality_rules.judge(docs).join(labels.where("quality = 1"), "doc_id").where("not base_failed")
+    assert judged.where("kept").count() == judged.count() > 0
+
+
 def test_model_on_held_out(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     model = quality_model.fit(docs, labels)

@@ -17,8 +17,9 @@ from tickerlens.llm.tables import stored
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
-#: Failing shares of a host, drawn to the prior, from which on it is rejected.
-HOST_LIMIT = 0.8
+#: A host is rejected where more than this share of the documents that would
+#: usually pass fail.
+HOST_LIMIT = 0.5
 #: Bits of a window's place in its text; the rest of a long holds its hash.
 PLACE_BITS = 24
 
@@ -61,12 +62,13 @@ def measures(text: Column) -> dict[str, Column]:
     """Counts of a text that the rules use; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACES, "") != "")
+    repeats = let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     counts = let(words_of(text), lambda w: F.struct(F.size(w).alias("n_words"), repeated_words(w).alias("n_repeat_words")))
     return {
         "counts": counts,
+        "repeats": repeats,
         "word_chars": F.char_length(F.translate(text, SPACES, "")),
         "n_symbols": F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, "")),
-        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
     }
 
 
@@ -74,27 +76,28 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Adds the MEASURES and base_failed, which tells that a text is too short
-    or mostly repeats itself."""
-    rows = docs.withColumns(measures(F.col(text_column)))
-    rows = rows.withColumns({"n_words": F.col("counts.n_words"), "n_repeat_words": F.col("counts.n_repeat_words")})
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return rows.withColumns({m: F.col(m).cast("bigint") for m in MEASURES}).withColumn("base_failed", failed).drop("counts")
-
+    """Adds the MEASURES; base_failed, which tells that a text is too short or
+    mostly repeats itself; and rules_failed, which adds texts that are full of
+    symbols or repeat their lines.
 
-def fails_any(n_words: str = "n_words") -> Column:
-    """The rules whose failures count against a host: those of documents, and
-    texts that are full of symbols or repeat their lines."""
-    return F.col("base_failed") | (F.col("n_symbols") > 0.5 * F.col(n_words)) | (F.col("n_dup_lines") > 0.3 * F.col(n_words))
+    One repeated line does not count: short texts often end with their heading.
+    """
+    rows = docs.withColumns(measures(F.col(text_column)))
+    rows = rows.withColumns({m: F.col(f"counts.{m}") for m in ("n_words", "n_repeat_words")} | {"n_dup_lines": F.col("repeats.n_dup_lines")})
+    base = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    more = (2 * F.col("n_symbols") > F.col("n_words")) | (10 * (F.col("n_dup_lines") - 1) > 3 * F.col("repeats.n_lines"))
+    rows = rows.withColumns({m: F.col(m).cast("bigint") for m in MEASURES} | {"base_failed": base, "rules_failed": base | more})
+    return rows.drop("counts", "repeats")
 
 
 def host_rates(rows: DataFrame, host: str) -> DataFrame:
-    """Documents, failures and the shrunken failure rate of every host.
+    """Documents, failures and the shrunken failure rate of every host, and as
+    `excess` the share of failures among documents that would usually pass.
 
     The prior's mean is the rate of all documents; its weight follows from how
     much more the hosts' rates differ than chance alone would make them.
     """
-    hosts = rows.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), F.sum(fails_any().cast("bigint")).alias("failed"))
+    hosts = rows.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("rules_failed").cast("bigint")).alias("failed"))
     n = F.col("n").cast("double")
     total = hosts.agg(
         F.count("*").alias("hosts"), F.sum(n).alias("n"), F.sum("failed").alias("failed"),
@@ -107,17 +110,18 @@ def host_rates(rows: DataFrame, host: str) -> DataFrame:
         between = total["rates"] - total["n"] * mean * mean
         extra = (between - (total["hosts"] - 1) * chance) / max(1e-9, total["n"] - total["squares"] / total["n"])
         weight = min(1e6, max(1.0, chance / max(extra, 1e-9) - 1))
-    return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (n + weight))
+    rates = hosts.withColumn("rate", (F.col("failed") + mean * weight) / (n + weight))
+    return rates.withColumn("excess", (F.col("rate") - mean) / max(1e-9, 1 - mean))
 
 
 def judge(docs: DataFrame, host_column: str = "source", text_column: str = "text") -> DataFrame:
-    """All rows with their MEASURES, base_failed and kept.
+    """All rows with their MEASURES, base_failed, rules_failed and kept.
 
-    kept is false where a document fails itself or its host's rate is above
-    HOST_LIMIT. Documents without a host form one host. A null or empty text
+    kept is false where a document fails any rule itself or its host's excess
+    of failures is above HOST_LIMIT. Documents without a host form one host. A null or empty text
     has no words and fails. Columns with the names of results are replaced.
     """
     rows = stored(measured(docs, text_column), "quality_rules")
-    verdicts = host_rates(rows, host_column).select(F.col("host").alias("judged_host"), (F.col("rate") > HOST_LIMIT).alias("host_rejected"))
+    verdicts = host_rates(rows, host_column).select(F.col("host").alias("judged_host"), (F.col("excess") > HOST_LIMIT).alias("host_rejected"))
     joined = rows.join(verdicts, F.col(host_column).eqNullSafe(F.col("judged_host")), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected")).drop("judged_host", "host_rejected")
+    return joined.withColumn("kept", ~F.col("rules_failed") & ~F.col("host_rejected")).drop("judged_host", "host_rejected")
