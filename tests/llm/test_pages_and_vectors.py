@@ -51,6 +51,19 @@ def test_main_text(spark):
     assert main_text.extract(rows.limit(0)).count() == 0
 
 
+def test_hidden_elements():
+    text = "The article has enough words to be told from what is around it."
+    for before in (
+        '<svg class="icon" viewBox="0 0 1 1"/>', "<svg/>", "<script src='a.js' async/>", "<iframe src=a />", "<button-group>", "<svg-icon>", "<header-x>",
+        "<button>", "<select>", "<svg>", "<template>", "<textarea>", "<button>Buy</button>", "<svg><title>Icon</title><svg></svg>more</svg>",
+        "<iframe src=http://a.example/>Old browser</iframe>", "<script>if (a </b/.c) '<svg>'</script >", "<noscript><iframe src=a></noscript>", "<style>a > b {}</style>",
+    ):
+        assert main_text.main_text(f"<main>{before}<p>{text}</p><button>Send</button></main>") == text, before
+    for head in ("<head><title>Site</title><meta charset=utf-8><body>", "<head><title>Site</title>", "<head><title>Site</title></head><body>"):
+        assert main_text.main_text(f"<html>{head}<main><p>{text}</p></main>") == text, head
+    assert main_text.main_text(f"<main><p>{text}</p><script>var open = 1; <p>{text}</p>") == text
+
+
 def test_minimum_cut():
     rng = random.Random(4)
     for _ in range(200):

@@ -18,16 +18,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, an element whose content is no text, a declaration, or a tag.
+#: The end of a tag's attributes if it closes itself; a slash that ends an
+#: unquoted value belongs to the value.
+SELF_CLOSED = r"(?:[^>]*[\s\"'])?[^\s\"'=>]*/"
+#: A comment, a script or style sheet, a declaration, or a tag.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|iframe|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])(?!{SELF_CLOSED}>).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)",
     re.I | re.S,
 )
+CLOSED = re.compile(SELF_CLOSED)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORDS = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose content is not part of the text. A head has no other text than
+#: its title, and needs no end tag.
+HIDDEN = frozenset("button iframe noscript select svg template textarea title script style".split())
 #: Elements that hold one block each; a new one ends the one before.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre figcaption caption".split())
 CONTENT = frozenset("article main".split())
@@ -62,6 +69,22 @@ class Element:
             self.bad = True
 
 
+def hidden_ends(tags: list[re.Match[str]]) -> dict[int, int]:
+    """Where hidden elements end, by the number of their start tag. One that
+    closes itself or has no end tag of its own is left out: it hides nothing."""
+    ends: dict[int, int] = {}
+    waiting: dict[str, list[int]] = {}
+    for i, m in enumerate(tags):
+        name = m[3] and m[3].lower()
+        if name in HIDDEN:
+            if not m[2]:
+                if not CLOSED.fullmatch(m[4]):
+                    waiting.setdefault(name, []).append(i)
+            elif waiting.get(name):
+                ends[waiting[name].pop()] = m.end()
+    return ends
+
+
 def blocks_of(html: str) -> list[tuple[str, int, Element]]:
     """Text, characters inside links, and parent element of every block."""
     blocks: list[tuple[str, int, Element]] = []
@@ -78,7 +101,11 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
         linked = 0
 
     at = 0
-    for m in MARKUP.finditer(html):
+    tags = list(MARKUP.finditer(html))
+    ends = hidden_ends(tags)
+    for i, m in enumerate(tags):
+        if m.start() < at:
+            continue
         if m.start() > at:
             text.append(html[at : m.start()])
             linked += in_link * (m.start() - at)
@@ -87,14 +114,16 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
         if name is None:
             continue
         name = name.lower()
-        if name in INLINE:
+        if name in HIDDEN:
+            at = ends.get(i, at)
+        elif name in INLINE:
             if name == "a":
                 in_link = not m[2]
         elif name == "br":
             text.append(" ")
         else:
             close()
-            if name in EMPTY:
+            if name in EMPTY or name == "head":
                 continue
             if m[2]:
                 for depth in range(len(stack) - 1, 0, -1):
