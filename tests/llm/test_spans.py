@@ -74,6 +74,22 @@ def test_personal_data(spark, texts):
     assert found == ["(555) 010-9999", "555-010-9999", "joe (at) example (dot) com"]
 
 
+def test_numbers_in_a_row(spark):
+    # Numbers made up for the test.
+    rows = {
+        "555-010-9998 192.168.0.1": ["555-010-9998", "192.168.0.1"],
+        "2024-01-31 555-010-9999": ["555-010-9999"],
+        "17 555-010-9999 42": ["555-010-9999"],
+        "555-010-9999 3rd floor": ["555-010-9999"],
+        "(555) 010-9999 (555) 010-8888": ["(555) 010-9999", "(555) 010-8888"],
+        "555 010 9999 555 010 8888": ["555 010 9999", "555 010 8888"],
+    }
+    texts = list(rows)
+    for r in jobs.personal_data_of(table(spark, texts)).collect():
+        text = texts[r["doc_id"]]
+        assert [text[int(a) : int(b)] for _, a, b in (s.split(":") for s in filter(None, r["spans"].split(",")))] == rows[text]
+
+
 def test_redact(spark):
     rows = spark.createDataFrame([(1, "to a@b.cd, 1.2.3.4!", "n"), (2, None, None), (3, "clean", "n"), (3, "clean", "n")], "doc_id bigint, text string, found string")
     got = redact(rows)

@@ -24,8 +24,12 @@ IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-#: The generators of further candidates.
-NUMBER = r"(?<![0-9A-Za-z.])\(?[0-9](?:[\x20()./:-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])"
+#: The generators of further candidates: rows of numbers, and the parts of a row
+#: that can begin or end a number.
+NUMBERS = r"(?<![0-9A-Za-z.])\(?(?=[0-9](?:[\x20()./:-]{0,2}[0-9]){6})[0-9]++(?![A-Za-z])(?:[\x20()./:-]{1,2}[0-9]++(?![A-Za-z]))*+"
+PART = r"\(?[0-9](?:[().-]{0,2}[0-9])*+"
+#: Parts of one number, unless it is the whole row, and its fewest digits.
+MOST_PARTS, LEAST_DIGITS = 5, 7
 WRITTEN_EMAIL = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++"
 CONTEXT = r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|ssn|passport|contact|card|account|iban)\b[^A-Za-z0-9]*$"
 #: Characters before a candidate in which such a word counts.
@@ -41,7 +45,13 @@ OTHER = (
     "1999-12-99", "2099-01-99", "99.12.2099", "99/12/1999", "1999-2099", "2099-12-99 12:59:59", "12:59:59 99", "999-9-99-999999-9",
     "1999 2099 2099", "99 99 99 99 99 99", "9999999", "999999999999", "9 9 9 9 9 9 9 9", "10.1999/999999", "2099/99/999999",
 )
-EXAMPLES = 6000
+#: Neighbouring numbers, and pieces of them, taken for one.
+JOINED = (
+    "2099-12-99 999-999-9999", "999-999-9999 999-999-9999", "999-999-9999/999-999-9999", "(999) 999-9999 (999) 999-9999", "999 999 9999 999 999 9999",
+    "999 999 9999 999 999", "999-9999 (999", "999-9999 (999) 999-9999", "2099-12-99 12", "2099-12-99 12:59", "12:59:59 999-999-9999", "59 999-999-9999",
+    "999-999-9999 999", "999-999-9999 99", "99 12 2099 9999 9999 9999 9999", "9999 9999999 2099-12-99", "999999 12:59", "10.1999/999999 12", "99 (999) 999-9999 99",
+)
+EXAMPLES = 9000
 FEATURES = ("digits", "groups", "longest", "shortest", "brackets", "dashes", "dots", "slashes", "colons", "spaces", "year", "context")
 
 
@@ -81,8 +91,8 @@ def features(found: Column, before: Column) -> dict[str, Column]:
 def examples(spark: SparkSession) -> DataFrame:
     """Made-up numbers in known formats, some behind a telling word."""
     draw = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
-    formats = F.array(*map(F.lit, PERSONAL + OTHER))
-    rows = spark.range(EXAMPLES).withColumn("format_no", draw("format", len(PERSONAL + OTHER)))
+    formats = F.array(*map(F.lit, PERSONAL + OTHER + JOINED))
+    rows = spark.range(EXAMPLES).withColumn("format_no", draw("format", len(PERSONAL + OTHER + JOINED)))
     number = F.array_join(
         F.transform(F.split(F.get(formats, F.col("format_no")), ""), lambda c, i: F.when(c == "9", F.pmod(F.xxhash64("id", i), F.lit(10)).cast("string")).otherwise(c)), ""
     )
@@ -111,21 +121,44 @@ class SpanModel:
 
         return sum((w * walk(root) for w, root in self.trees), F.lit(0.0))
 
-    def chooses(self, found: Column, before: Column) -> Column:
+    def rate(self, found: Column, before: Column) -> Column:
         made = F.struct(*(c.alias(n) for n, c in features(found, before).items()))
-        return let(made, lambda f: self.score({n: f[n] for n in FEATURES}) >= self.threshold)
+        return let(made, lambda f: self.score({n: f[n] for n in FEATURES}))
 
 
 def calibrated(scored: list[tuple[float, float]], precision: float) -> float:
     """The lowest score from which on as many examples as asked are personal data."""
     best, right = float("inf"), 0.0
-    for n, (score, label) in enumerate(sorted(scored, reverse=True), 1):
+    ranked = sorted(scored, reverse=True)
+    for n, (score, label) in enumerate(ranked, 1):
         right += label
-        if right / n >= precision:
+        last_of_equal = n == len(ranked) or ranked[n][0] < score
+        if last_of_equal and right / n >= precision:
             best = score
     return best
 
 
+def candidates(row: Column) -> Column:
+    """Numbers that a row of them may consist of; they overlap."""
+
+    def joined(parts: Column) -> Column:
+        def number(first: Column, last: Column) -> Column:
+            found = F.substring(row["found"], first["start"] + 1, last["end"] - first["start"])
+            return F.struct((row["start"] + first["start"]).alias("start"), (row["start"] + last["end"]).alias("end"), found.alias("found"))
+
+        some = F.flatten(F.transform(parts, lambda first, i: F.transform(F.slice(parts, i + 1, F.lit(MOST_PARTS)), lambda last: number(first, last))))
+        return F.when(F.size(parts) > MOST_PARTS, F.array_append(some, row)).otherwise(some)
+
+    return F.filter(let(matches(row["found"], PART), joined), lambda m: F.char_length(digits_of(m["found"])) >= LEAST_DIGITS)
+
+
+def best_apart(rated: Column) -> Column:
+    """Of overlapping candidates the one with the highest score, then the longest."""
+    ranked = F.sort_array(F.transform(rated, lambda m: F.struct((-m["score"]).alias("rank"), (m["start"] - m["end"]).alias("size"), m["start"].alias("start"), m["end"].alias("end"))))
+    none = F.array().cast("array<struct<rank:double,size:int,start:int,end:int>>")
+    return F.aggregate(ranked, none, lambda kept, m: F.when(F.size(apart_from(F.array(m), kept)) > 0, F.array_append(kept, m)).otherwise(kept))
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None, text_column: str = "text") -> DataFrame:
     """Adds known and found: sorted spans of personal data in the whole text.
 
@@ -149,8 +182,14 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, text_col
     def before(m: Column) -> Column:
         return F.substring(text, F.greatest(m["start"] - BEFORE, F.lit(0)) + 1, F.least(m["start"], F.lit(BEFORE)))
 
+    def choose(row: Column) -> Column:
+        rated = F.transform(
+            apart_from(candidates(row), F.col("known")), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), model.rate(m["found"], before(m)).alias("score"))
+        )
+        return best_apart(F.filter(rated, lambda m: m["score"] >= model.threshold))
+
     numbers = F.transform(
-        F.filter(matches(text, NUMBER), lambda m: model.chooses(m["found"], before(m))),
+        F.flatten(F.transform(matches(text, NUMBERS), choose)),
         lambda m: F.struct(m["start"].alias("start"), F.lit(4).alias("kind_no"), m["end"].alias("end"), F.lit("number").alias("kind")),
     )
     more = F.concat(numbers, spans(text, "written_email", 5, WRITTEN_EMAIL))
