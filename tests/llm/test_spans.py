@@ -1,7 +1,9 @@
 """Secrets and personal data against plain searches with Python's re."""
 
 import hashlib
+import random
 import re
+import string
 
 from tickerlens.llm import jobs
 from tickerlens.llm.pii import redact
@@ -64,6 +66,20 @@ def test_secrets(spark, texts):
     assert not any(extra.values())
 
 
+def test_base64_secrets(spark):
+    # Keys made up for the test.
+    keys = ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "q8Zt+Vn3LxR/0yKc7JwPe2HsUaB5dGm="]
+    plain = ["usr/local/share/documents/Reports", "getElementByIdFromDocument", "XMLHttpRequestUpload", "internationalisation", "https://a.example/en/News/2024/some-long-title"]
+    texts = [f"key {k} end" for k in keys] + plain
+    got = {r["doc_id"]: r["spans"] for r in jobs.secrets_of(table(spark, texts)).collect()}
+    assert got == {i: f"random:4:{4 + len(keys[i])}" if i < len(keys) else "" for i in range(len(texts))}
+    rng = random.Random(5)
+    for signs, length in ((string.ascii_letters + string.digits + "+/", 40), (string.ascii_letters, 32)):
+        made = ["key " + "".join(rng.choices(signs, k=length)) + " end" for _ in range(200)]
+        found = [r["spans"] for r in jobs.secrets_of(table(spark, made)).collect()]
+        assert found.count(f"random:4:{4 + length}") >= 180
+
+
 def test_personal_data(spark, texts):
     some = [t for t in texts if len(t or "") < 16000]
     rows = jobs.personal_data_of(table(spark, some)).collect()

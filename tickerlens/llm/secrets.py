@@ -17,8 +17,10 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[
 ASSIGNED = r"""^[A-Za-z_]+["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
-#: Strings long enough to test, with a letter and a digit at least.
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+#: Strings long enough to test, with a letter at least.
+CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+#: Strings in the other base64 alphabet, with a sign that the first lacks.
+BASE64 = r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9]*+(?:[+/]|={1,2}(?![A-Za-z0-9=])))[A-Za-z0-9+/]{16,}+(?:={1,2}(?![A-Za-z0-9=]))?"
 
 #: How often ordinary strings change their kind of character, per character.
 TEXT_CHANGES = 0.08
@@ -34,6 +36,7 @@ def alphabet_size(word: Column) -> Column:
         F.when(word.rlike("^[0-9a-f]+$") | word.rlike("^[0-9A-F]+$"), 16.0)
         .when(word.rlike("^[A-Z2-7]+$"), 32.0)
         .when(word.rlike("^[0-9a-z]+$") | word.rlike("^[0-9A-Z]+$"), 36.0)
+        .when(word.rlike("^[A-Za-z]+$"), 52.0)
         .otherwise(64.0)
     )
 
@@ -74,6 +77,13 @@ def serial_z(values: Column, n: Column) -> Column:
     return let(F.aggregate(values, F.lit(0.0), lambda s, v: s + v) / n, test)
 
 
+def made_of_words(word: Column) -> Column:
+    """Whether a path or a string without digits has most characters in runs of
+    small letters, as words and joined names do."""
+    in_words = F.char_length(word) - F.char_length(F.regexp_replace(word, "[a-z]{3,}", ""))
+    return (word.rlike("[+/]") | ~word.rlike("[0-9]")) & (2 * in_words >= F.char_length(word))
+
+
 def looks_random(word: Column) -> Column:
     def test(symbols: Column) -> Column:
         n = F.size(symbols).cast("double")
@@ -84,13 +94,13 @@ def looks_random(word: Column) -> Column:
             & let(values, lambda v: F.abs(serial_z(v, n)) < REJECTS)
         )
 
-    return let(F.filter(F.split(word, ""), lambda c: c != ""), test)
+    return ~made_of_words(word) & let(F.filter(F.split(F.rtrim(word, F.lit("=")), ""), lambda c: c != ""), test)
 
 
 def chance_as_text(word: Column) -> Column:
     """How likely ordinary text of this length changes its kind of character as
     often as this, by a Poisson tail."""
-    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(word, "[_-]", ""), "[0-9]+", "0"), "[a-z]+", "a"), "[A-Z]+", "A")
+    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(word, "[_+/=-]", ""), "[0-9]+", "0"), "[a-z]+", "a"), "[A-Z]+", "A")
     expected = F.char_length(word) * TEXT_CHANGES
 
     def tail(changes: Column) -> Column:
@@ -102,11 +112,12 @@ def chance_as_text(word: Column) -> Column:
 
 
 def random_spans(text: Column, known: Column) -> Column:
-    """Strings that pass all tests, apart from known spans."""
+    """Strings that pass all tests, apart from known spans. Where they overlap,
+    the one least likely to be text stays."""
     from tickerlens.llm.spans import matches
 
     rated = F.transform(
-        matches(text, CANDIDATE),
+        F.concat(matches(text, CANDIDATE), matches(text, BASE64)),
         lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["found"].alias("found"), chance_as_text(m["found"]).alias("p")),
     )
 
@@ -116,8 +127,11 @@ def random_spans(text: Column, known: Column) -> Column:
         passing = F.filter(ranked, lambda p: p <= F.array_position(ranked, p) * FALSE_DISCOVERIES / F.size(ranked))
         limit = F.coalesce(F.array_max(passing), F.lit(-1.0))
         kept = F.filter(found, lambda m: (m["p"] <= limit) & looks_random(m["found"]))
+        by_chance = F.sort_array(F.transform(kept, lambda m: F.struct(m["p"].alias("p"), (m["start"] - m["end"]).alias("size"), m["start"].alias("start"), m["end"].alias("end"))))
+        none = F.array().cast("array<struct<p:double,size:int,start:int,end:int>>")
+        apart = F.aggregate(by_chance, none, lambda s, m: F.when(F.size(apart_from(F.array(m), s)) > 0, F.array_append(s, m)).otherwise(s))
         return F.transform(
-            kept, lambda m: F.struct(m["start"].alias("start"), F.lit(3).alias("kind_no"), m["end"].alias("end"), F.lit("random").alias("kind"))
+            apart, lambda m: F.struct(m["start"].alias("start"), F.lit(3).alias("kind_no"), m["end"].alias("end"), F.lit("random").alias("kind"))
         )
 
     return apart_from(let(rated, choose), known)
