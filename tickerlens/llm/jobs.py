@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import bpe, main_text, neighbours, packing, pii, quality_model, quality_rules, secrets, similar, url_rules
+from tickerlens.llm import bpe, main_text, neighbours, packing, pii, quality_model, quality_rules, secrets, sharding, similar, url_rules
 from tickerlens.llm.spans import count_of, listed
 from tickerlens.llm.tables import table
 
@@ -95,3 +95,23 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's address with the rule that fits it, and the verdict."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge(table(spark, data_dir, "pages"), rules)
+
+
+def shards_of(docs: DataFrame, shards: int = 8) -> DataFrame:
+    """Per document: its size, a checksum of its text, its shard and place
+    there, and the shard that it would have with one more of them."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    placed = docs.select(
+        "doc_id",
+        (F.octet_length(data) + 1).cast("bigint").alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), [1] * shards).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), [1] * (shards + 1)).alias("grown_shard"),
+    )
+    return sharding.numbered(placed)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents over eight shards, by their ids alone."""
+    return shards_of(table(spark, data_dir, "documents", "doc_id", "text"))
