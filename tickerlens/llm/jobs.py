@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import bpe, main_text, neighbours, packing, pii, quality_model, quality_rules, secrets, sharding, similar, url_rules
+from tickerlens.llm import bpe, main_text, neighbours, packing, phrases, pii, quality_model, quality_rules, secrets, sharding, similar, url_rules
 from tickerlens.llm.spans import count_of, listed
 from tickerlens.llm.tables import table
 
@@ -115,3 +115,8 @@ def shards_of(docs: DataFrame, shards: int = 8) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents over eight shards, by their ids alone."""
     return shards_of(table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def standing_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of up to five words that stand out most in each language."""
+    return phrases.collocations(table(spark, data_dir, "documents", "lang", "text"))
