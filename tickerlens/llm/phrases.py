@@ -157,7 +157,7 @@ def places(hashes: np.ndarray, length: int, seed: int) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(MAP_BITS)).astype(np.int64)
 
 
-RUN = "group string, phrase string, place bigint, n bigint"
+RUN = "group string, phrase string, n bigint"
 
 
 def counted_words(texts: DataFrame, most_entries: int = MOST_ENTRIES) -> DataFrame:
@@ -169,11 +169,7 @@ def counted_words(texts: DataFrame, most_entries: int = MOST_ENTRIES) -> DataFra
         def rows() -> Iterator[pd.DataFrame]:
             for group, found in counts.items():
                 words = sorted(found)
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-                yield pd.DataFrame({
-                    "group": group, "phrase": [w.decode() for w in words],
-                    "place": places(hashes, 1, seed_of(group)), "n": [found[w] for w in words],
-                })
+                yield pd.DataFrame({"group": group, "phrase": [w.decode() for w in words], "n": [found[w] for w in words]})
             counts.clear()
 
         for batch in batches:
@@ -200,11 +196,7 @@ def counted(texts: DataFrame, length: int, frequent: Broadcast, most_entries: in
             for group, trie in tries.items():
                 for numbers, counts in trie.spill(int(share * len(trie))):
                     words = [map(vocabulary.words.__getitem__, n.tolist()) for n in numbers]
-                    hashes = np.array([vocabulary.hashes[n] for n in numbers])
-                    yield pd.DataFrame({
-                        "group": group, "phrase": list(map(" ".join, zip(*words))),
-                        "place": places(hashes, length, seed_of(group))[0], "n": counts,
-                    })
+                    yield pd.DataFrame({"group": group, "phrase": list(map(" ".join, zip(*words))), "n": counts})
 
         for batch in batches:
             for group, texts_of_group in batch.groupby("group")["text"]:
@@ -263,10 +255,15 @@ def phrases(numbers: np.ndarray, hashes: np.ndarray, length: int, known: np.ndar
 
 
 def bitmap(frequent: DataFrame) -> bytes:
-    """The bits of all frequent phrases: MAP_BITS, whatever their number."""
-    from_one = F.col("place") + 1
-    rows = frequent.groupBy(F.bitmap_bucket_number(from_one).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(from_one)).alias("bits")
+    """The bits of all frequent phrases of one length: MAP_BITS, whatever their number."""
+
+    def place(groups: pd.Series, found: pd.Series) -> pd.Series:
+        hashes = [np.array([xxhash.xxh3_64_intdigest(w) for w in phrase.encode().split(b" ")], np.uint64) for phrase in found]
+        return pd.Series([places(h, len(h), seed_of(g))[0] for g, h in zip(groups, hashes)], dtype="int64")
+
+    from_one = frequent.select((F.pandas_udf(place, "bigint")("group", "phrase") + 1).alias("place"))
+    rows = from_one.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
     out = bytearray(MAP_BITS // 8)
     for bucket, bits in rows.collect():
@@ -292,10 +289,9 @@ def collocations(
     texts = docs.select(F.coalesce(F.col(group_column).cast("string"), F.lit("und")).alias("group"), F.coalesce(text_column, F.lit("")).alias("text"))
     frequent, known, totals = [], None, None
     for length in range(1, longest + 1):
-        # Two words: one alone may start a large part of all phrases.
         runs = counted_words(texts) if length == 1 else counted(texts, length, known)
-        runs = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("group", "prefix")
-        counts = runs.groupBy("group", "prefix", "phrase").agg(F.first("place").alias("place"), F.sum("n").alias("a"))
+        prefix = F.substring_index("phrase", " ", 2)  # one word alone may start a large part of all phrases
+        counts = runs.repartition("group", prefix).groupBy("group", prefix, "phrase").agg(F.sum("n").alias("a")).select("group", "phrase", "a")
         often = F.col("a") >= least
         counts = stored(counts if length == 1 else counts.where(often), "phrases")
         if length == 1:
