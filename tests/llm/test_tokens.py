@@ -33,6 +33,16 @@ def test_encoding_matches_public_tokenizer(spark, texts):
     assert bpe.encode_texts(rows.limit(0), bpe.rank_file()).count() == 0
 
 
+def test_remembered_results_stay_within_their_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 1 << 20)
+    known = bpe.Remembered(lambda sentence: " ".join(map(str, sentence.encode())))
+    for at in range(0, 4000, 50):
+        sentences = {f"{chr(0x4E00 + i)}" * 300 for i in range(at, at + 50)}
+        known.learn(sentences - known.keys())
+        assert all(known[s].count(" ") == 899 for s in sentences)
+        assert sum(len(v) for half in (known, known.older) for v in half.values()) < 2 << 20
+
+
 def test_prefixes_after_edits():
     own, rng = codec(), random.Random(2)
     some = lambda n: bytes(rng.choice(b"abc the ing") for _ in range(rng.randrange(n)))
@@ -49,12 +59,12 @@ def test_prefixes_after_edits():
 
 def test_packing(spark, texts, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    texts = texts + [r["text"] for r in docs.collect()]
+    texts = texts + [r["text"] for r in docs.collect()] + [f"{a}{c * n}{b}" for c in " \n\u3000\x85a9!é中" for n in (5000, 300_000) for a, b in (("", ""), ("x", "y"))]
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, piece string").coalesce(1)
-    tokenizer = Tokenizer.from_file(packing.tokenizer_file())
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
-    packed, got, sequences = packing.pack(rows, packing.tokenizer_file()).collect(), {}, {}
+    packed, got, sequences = packing.pack(rows, bpe.rank_file()).collect(), {}, {}
     for r in sorted(packed, key=lambda r: (r["doc_id"], r["piece"])):
         ids = got.setdefault(r["doc_id"], [])
         assert r["start"] == len(ids) and len(r["ids"]) == 4 * r["length"]
@@ -66,7 +76,7 @@ def test_packing(spark, texts, small_dir):
         pieces.sort()
         assert [at for at, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))] and sum(n for _, n in pieces) <= 2048
     assert len(sequences) <= 1.01 * sum(map(len, want.values())) / 2048 + 1
-    assert packing.pack(rows.limit(0), packing.tokenizer_file()).count() == 0
+    assert packing.pack(rows.limit(0), bpe.rank_file()).count() == 0
 
 
 def test_digest_of_known_text(spark):

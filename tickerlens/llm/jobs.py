@@ -76,7 +76,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens: where each piece lies, and a checksum of its ids."""
-    packed = packing.pack(table(spark, data_dir, "documents"), packing.tokenizer_file())
+    packed = packing.pack(table(spark, data_dir, "documents"), bpe.rank_file())
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 

@@ -8,17 +8,18 @@ they are placed, so memory does not depend on the number of documents.
 
 from __future__ import annotations
 
-import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack as pack_numbers
 
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.bpe import Remembered, encoded
+from tickerlens.llm.bpe import PIECES, SPACES, read_ranks
 
 #: Documents that a task looks at together; it places their longest pieces first.
 LOOK_AHEAD = 1024
@@ -67,25 +68,41 @@ def cut(n: int, size: int) -> list[tuple[int, int]]:
     return [(0, min(n, first)), *((at, size) for at in range(first, n, size))]
 
 
-@lru_cache(maxsize=1)
-def remembered_tokenizer(tokenizer_json: str) -> Remembered:
-    """A worker's ids of known chunks as unsigned 32-bit little-endian bytes."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+#: Runs of white space that the tokenizer's pattern can't take at once.
+LONG_RUN = re.compile(f"[{SPACES}]{{4000,}}")
+
+
+class TokenIds:
+    """Ids of whole texts, as unsigned 32-bit little-endian bytes. Strings of
+    special tokens are ordinary text."""
+
+    def __init__(self, ranks: bytes) -> None:
+        known = read_ranks(ranks)
+        self.pieces = tiktoken.Encoding("pieces", pat_str=PIECES, mergeable_ranks=known, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=known, special_tokens={})
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    def __call__(self, text: str | None) -> bytes:
+        text, out, at = (text or "").encode("utf-8", "replace").decode(), [], 0
+        for run in LONG_RUN.finditer(text):
+            # The last space before a word belongs to the word.
+            end = run.end() - (run.end() < len(text))
+            out += [self._ids(self.pieces, text[at : run.start()]), self._ids(self.whole, text[run.start() : end])]
+            at = end
+        return b"".join([*out, self._ids(self.pieces, text[at:])])
 
-    def ids(chunks: list[str]) -> list[bytes]:
-        found = (x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
-        return [pack_numbers(f"<{len(x)}I", *x) for x in found]
+    @staticmethod
+    def _ids(encoding: tiktoken.Encoding, text: str) -> bytes:
+        return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes() if text else b""
 
-    return Remembered(lambda chunk: ids([chunk])[0], ids)
+
+@lru_cache(maxsize=1)
+def token_ids(ranks: bytes) -> TokenIds:
+    return TokenIds(ranks)
 
 
 def pack(
     docs: DataFrame,
-    tokenizer_path: str,
+    rank_path: str,
     size: int = 2048,
     end_id: int = 0,
     open_sequences: int = 1024,
@@ -95,26 +112,26 @@ def pack(
     """Pack all documents into sequences of at most `size` tokens.
 
     A document is its text's ids and then end_id, so a null or empty text is
-    one token. The tokenizer must be a byte-level BPE that splits text at white
-    space, as its words are encoded one by one. Returns a row per piece: id,
+    one token. rank_path names the rank file of a byte-level BPE. Returns a row
+    per piece: id,
     piece (from 0), start, length, ids (binary: little-endian unsigned 32-bit),
     sequence_id and offset. Repeated rows are packed as often as they occur;
     other columns are dropped.
     """
-    with open(tokenizer_path, encoding="utf-8") as f:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
+    with open(rank_path, "rb") as f:
+        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
     id_type = docs.schema[id_column].dataType.simpleString()
     end = pack_numbers("<I", end_id)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = remembered_tokenizer(tokenizer.value)
+        ids_of = token_ids(ranks.value)
         bins = OpenSequences(size, open_sequences)
         task = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, len(batch), LOOK_AHEAD):
                 some, pieces = batch.iloc[at : at + LOOK_AHEAD], []
-                for key, chunks in zip(some["id"], encoded(some["text"], known)):
-                    ids = b"".join(chunks) + end
+                for key, text in zip(some["id"], some["text"]):
+                    ids = ids_of(text) + end
                     for piece, (start, length) in enumerate(cut(len(ids) // 4, size)):
                         pieces.append((key, piece, start, length, ids[4 * start : 4 * (start + length)]))
                 pieces.sort(key=lambda p: -p[3])
@@ -125,8 +142,3 @@ def pack(
         run, "id string, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
     )
     return out.withColumn("id", F.col("id").cast(id_type)).withColumnRenamed("id", id_column)
-
-
-def tokenizer_file(folder: str | None = None) -> str:
-    """The tokenizer in a folder, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
