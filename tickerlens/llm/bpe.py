@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
+from sys import getsizeof
 
 import pandas as pd
 import regex
@@ -25,14 +26,14 @@ from pyspark.sql import functions as F
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Unicode white space.
-SPACES = "\t-\r \x85\xa0  -     　"
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: Words with the space before them. No piece crosses such a boundary and no
 #: piece depends on what lies beyond it, so chunks can be encoded on their own.
 CHUNKS = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 
-#: Results that a worker remembers of a kind before it starts afresh.
-REMEMBERED = 800_000
+#: Bytes of results that a worker remembers of a kind.
+REMEMBERED = 200 << 20
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -41,33 +42,41 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
 
 
 class Remembered(dict):
-    """Results by key, each made at first use. Half as many as may be held are
-    the latest ones; when those are full, they replace the older half, from
-    which results that are used again come back."""
+    """Results by key, each made at first use. The latest ones take half of the
+    memory; when that is full, they replace the older half, from which results
+    that are used again come back."""
 
     def __init__(self, make, make_all=None) -> None:
         gc.set_threshold(200_000)  # each full collection visits all that is held here
         self.make = make
         self.make_all = make_all or (lambda keys: map(make, keys))
         self.older: dict = {}
+        self.held = 0
 
     def _make_room(self) -> None:
-        if len(self) >= REMEMBERED // 2:
+        if self.held >= REMEMBERED // 2:
             self.older = self.copy()
             self.clear()
+            self.held = 0
+
+    def _hold(self, keys: Iterable, made: Iterable) -> None:
+        """Count the bytes of new entries, their places in the table included."""
+        self.held += sum(100 + getsizeof(k) + getsizeof(v) for k, v in zip(keys, made))
 
     def learn(self, keys: set) -> None:
         """Make results for keys that aren't among the latest, in sorted order."""
         self._make_room()
         again = self.older.keys() & keys
         self.update((k, self.older[k]) for k in again)
-        keys = sorted(keys - again)
-        self.update(zip(keys, self.make_all(keys)))
+        new = sorted(keys - again)
+        self.update(zip(new, self.make_all(new)))
+        self._hold(keys, map(self.__getitem__, keys))
 
     def __missing__(self, key):
         self._make_room()
         made = self.older.get(key)
         self[key] = made = self.make(key) if made is None else made
+        self._hold([key], [made])
         return made
 
 

@@ -19,30 +19,28 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.bpe import Remembered
-
 #: Labelled rows that training takes at most, about.
 MOST_EXAMPLES = 20_000
 HASHED_TO = 1 << 12
 #: Texts whose features are in memory together.
 AT_ONCE = 256
 
-BUCKETS = Remembered(lambda word: xxhash.xxh3_64_intdigest(word) % HASHED_TO)
 SPACES = b" \t\n\x0b\f\r"
 #: Kinds of characters whose share of a text tells prose from lists, markup and shouting.
 KINDS = (b"#*$%&<>=_~^", b"|", b"!?", b"0123456789", b".,;:", b"\n", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIGURES = len(KINDS) + 4
 
 
-def features(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, frequencies of its hashed words, and figures on its structure."""
-    words_in, figures = np.zeros((len(texts), HASHED_TO)), np.zeros((len(texts), FIGURES))
+def features(texts: pd.Series) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """For each text, the buckets of its hashed words with their frequencies,
+    and figures on its structure."""
+    words_in, figures = [], np.zeros((len(texts), FIGURES))
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "replace")
         words = data.lower().split()
-        buckets = np.fromiter(map(BUCKETS.__getitem__, words), np.int64, len(words))
-        counts = np.bincount(buckets, minlength=HASHED_TO).astype(float)
-        words_in[i] = counts / max(1.0, np.sqrt(counts @ counts))
+        buckets = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(HASHED_TO)
+        own, counts = np.unique(buckets, return_counts=True)
+        words_in.append((own.astype(np.int32), counts / max(1.0, np.sqrt(counts @ counts))))
         n, chars = max(1, len(words)), max(1, len(data.translate(None, SPACES)))
         shares = [(len(data) - len(data.translate(None, kind))) / chars for kind in KINDS]
         repeats = np.count_nonzero(buckets[1:] == buckets[:-1])
@@ -60,8 +58,8 @@ def examples(labelled: DataFrame) -> DataFrame:
                 words_in, figures = features(some["text"])
                 yield pd.DataFrame({
                     "label": some["label"].to_numpy(),
-                    "buckets": [np.flatnonzero(row).astype(np.int32) for row in words_in],
-                    "frequencies": [row[row > 0] for row in words_in],
+                    "buckets": [own for own, _ in words_in],
+                    "frequencies": [values for _, values in words_in],
                     "figures": list(figures),
                 })
 
@@ -92,9 +90,14 @@ class QualityModel:
         less the sum of their squares."""
         words_in, figures = features(texts)
         scaled = np.divide(figures - self.mean, self.deviation, out=np.zeros_like(figures), where=self.deviation > 0)
-        x = np.hstack([words_in, scaled])
-        pairs = ((x @ self.factors) ** 2 - x**2 @ self.factors**2).sum(axis=1) / 2
-        return 1 / (1 + np.exp(-np.clip(self.intercept + x @ self.linear + pairs, -500, 500)))
+        structure = np.arange(HASHED_TO, len(self.linear))
+        out = np.empty(len(texts))
+        for i, (own, values) in enumerate(words_in):
+            at, x = np.concatenate([own, structure]), np.concatenate([values, scaled[i]])
+            weighted = x[:, None] * self.factors[at]
+            pairs = (weighted.sum(axis=0) ** 2 - (weighted**2).sum(axis=0)).sum() / 2
+            out[i] = self.intercept + x @ self.linear[at] + pairs
+        return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
     def scores(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """All rows and columns with score, 0 to 1; a null text counts as
