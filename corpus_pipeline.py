@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import packing, pii, quality_model, quality_rules, similar
+from tickerlens.llm import bpe, packing, pii, quality_model, quality_rules, similar
 from tickerlens.llm.tables import stored, table
 
 
@@ -39,7 +39,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents' tokens in sequences of 2048."""
-    return packing.pack(docs, packing.tokenizer_file(), size=2048)
+    return packing.pack(docs, bpe.rank_file(), size=2048)
 
 
 STAGES = [
