@@ -9,8 +9,9 @@ short prefixes of that order, so only such pairs are compared.
 - Prefixes are longer than one shared shingle needs: a pair shares `common(n)`.
   Shingles that many documents hold ("warm") are therefore only needed by
   documents whose prefix has that many of them.
-- Those documents form families around shared text. Each is compared with one
-  leader for each warm shingle. Two members can be alike, though not both like
+- Those documents form families around shared text, meeting at the rarest of
+  their warm shingles: as many as leave too few for a similar pair to share.
+  Each is compared with one leader for each of these. Two members can be alike, though not both like
   the leader, only if they differ from it in the same places, so a second prefix
   join over the differences finds the rest without comparing all with all.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.bpe import Remembered
-from tickerlens.llm.tables import stored
+from tickerlens.llm.tables import discard, stored
 
 #: Documents that share a shingle and are still compared with each other directly.
 WARM = 32
@@ -114,9 +115,10 @@ def candidates(groups: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]
     postings = groups.select(F.posexplode(marks).alias("at", "token"), "group", "n", "members", F.size("prefix").alias("length"))
     postings = postings.withColumn("own", F.col("at") == F.col("length")).drop("at", "length")
     weights = postings.groupBy("token").agg(F.sum("members").alias("weight")).where("weight > 1")
-    shared = stored(postings.join(weights, "token").withColumn("warm", F.col("weight") > WARM), JOB)
-    warmth = shared.groupBy("group").agg(F.count(F.when(F.col("warm") & ~F.col("own"), 1)).alias("warmth"))
-    shared = stored(shared.join(warmth, "group"), JOB)
+    met = stored(postings.join(weights, "token").withColumn("warm", F.col("weight") > WARM), JOB)
+    warmth = met.groupBy("group").agg(F.count(F.when(F.col("warm") & ~F.col("own"), 1)).alias("warmth"))
+    shared = stored(met.join(warmth, "group"), JOB)
+    discard(met)
 
     cold = shared.where("not warm").select("token", "group", "n", "warmth", "own")
     other = cold.toDF("token", "group_b", "n_b", "warmth_b", "own_b")
@@ -129,10 +131,14 @@ def candidates(groups: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]
     enough = (F.col("group") == F.col("group_b")) | (F.col("met") + F.col("unseen") >= like.common(F.col("smaller")))
 
     smallest = F.ceil(F.col("n") * like.a / like.b)
+    rarest = Window.partitionBy("group").orderBy("own", "weight", "token")
     families = shared.where("warm").where(F.col("own") | (F.col("warmth") >= like.common(smallest)))
+    families = families.withColumn("at", F.row_number().over(rarest)).where(F.col("own") | (F.col("at") <= F.col("warmth") - like.common(smallest) + 1))
     leaders = families.groupBy("token").agg(F.max(F.struct("warmth", (-F.col("group")).alias("group"))).alias("leader"))
     led = families.join(leaders.select("token", (-F.col("leader.group")).alias("leader")), "token").select("leader", "group").distinct()
-    return counted.where(enough).select("group", "group_b"), led
+    pairs, led = stored(counted.where(enough).select("group", "group_b"), JOB), stored(led, JOB)
+    discard(shared)
+    return pairs, led
 
 
 def compared(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
@@ -168,17 +174,21 @@ def differences(stars: DataFrame, like: Likeness) -> DataFrame:
     part = F.filter("tokens", lambda t: F.pmod(t, F.lit(4)) == 0)
     some = stored(rows.select("leader", "member", "component", "first", F.explode(part).alias("token")), JOB)
     alone = some.join(holders(some).where("not meets"), place).groupBy("leader", "member", "first").count().where("count >= first")
-    one = rows.join(alone, ["leader", "member"], "left_anti")
-    one = stored(one.select("leader", F.explode("tokens").alias("token"), "member", "n", "component", "first", F.size("tokens").alias("differs")), JOB)
+    open_rows = rows.join(alone, ["leader", "member"], "left_anti")
+    all_of = stored(open_rows.select("leader", F.explode("tokens").alias("token"), "member", "n", "component", "first", F.size("tokens").alias("differs")), JOB)
     rarest = Window.partitionBy("leader", "member").orderBy("holders", "token")
-    one = one.join(holders(one), place).withColumn("at", F.row_number().over(rarest)).where("at <= first and meets")
+    discard(some)
+    one = all_of.join(holders(all_of), place).withColumn("at", F.row_number().over(rarest)).where("at <= first and meets")
     one = stored(one.select(*place, "member", "n", "component", "differs"), JOB)
+    discard(all_of)
     two = one.toDF(*place, "member_b", "n_b", "component_b", "differs_b")
     met = one.join(two, place).where(
         (F.col("member") < F.col("member_b")) & (F.col("component") != F.col("component_b")) & like.sizes_fit(F.col("n"), F.col("n_b"))
         & (F.abs(F.col("differs") - F.col("differs_b")) <= like.apart(F.col("n") + F.col("n_b")))
     )
-    return met.select(F.col("member").alias("a"), F.col("member_b").alias("b")).distinct()
+    met = stored(met.select(F.col("member").alias("a"), F.col("member_b").alias("b")).distinct(), JOB)
+    discard(one)
+    return met
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -199,7 +209,8 @@ def components(links: DataFrame) -> DataFrame:
         large = stored(large, JOB)
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
-        edges = stored(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), JOB)
+        old, edges = edges, stored(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), JOB)
+        discard(old, large)
 
 
 def groups(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (4, 5), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -222,18 +233,21 @@ def groups(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (4, 5),
     members = stored(classes.join(grouped.select("n", "start", "group"), ["n", "start"]).select("class", "group"), JOB)
 
     prefixes = named.groupBy(F.col("id").alias("group")).agg(F.first("prefix").alias("prefix"))
-    pairs, led = candidates(grouped.join(prefixes, "group"), like)
-    pairs = pairs.join(members.toDF("a", "group"), "group").join(members.toDF("b", "group_b"), "group_b")
+    group_pairs, led = candidates(grouped.join(prefixes, "group"), like)
+    pairs = group_pairs.join(members.toDF("a", "group"), "group").join(members.toDF("b", "group_b"), "group_b")
     pairs = stored(pairs.where("group != group_b or a < b").select("a", "b"), JOB)
-    stars = stored(led.join(members, "group").select(F.col("leader").alias("a"), F.col("class").alias("b")).where("a != b"), JOB)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("needed")).unionByName(stars.select(F.explode(F.array("a", "b")).alias("needed")))
+    led_by = stored(led.join(members, "group").select(F.col("leader").alias("a"), F.col("class").alias("b")).where("a != b"), JOB)
+    discard(group_pairs, led, grouped, members)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("needed")).unionByName(led_by.select(F.explode(F.array("a", "b")).alias("needed")))
     sets = stored(sets_of(rows, needed.distinct().select(F.col("needed").cast("string").alias("needed")), width), JOB)
 
-    stars = stored(compared(stars, sets, like), JOB)
+    stars = stored(compared(led_by, sets, like), JOB)
     links = compared(pairs, sets, like).where("linked").select("a", "b").unionByName(stars.where("linked").select("a", "b"))
     found = components(links)
-    stars = stars.join(found, F.col("b") == F.col("node"), "left").withColumn("component", F.coalesce("component", "b"))
-    rest = stored(compared(differences(stars, like), sets, like).where("linked").select("a", "b"), JOB)
+    split = stars.join(found, F.col("b") == F.col("node"), "left").withColumn("component", F.coalesce("component", "b"))
+    differ = differences(split, like)
+    rest = stored(compared(differ, sets, like).where("linked").select("a", "b"), JOB)
+    discard(pairs, led_by, stars, differ, sets)
     found = components(rest.unionByName(found.toDF("a", "b")))
 
     named_classes = classes.select("n", "high", "low", "class").join(found, F.col("class") == F.col("node"), "left")

@@ -3,10 +3,17 @@ executor can read them."""
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlens.sources.store import new_work_dir
 
+#: Lets Spark delete a query's shuffle files when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The folders of tables that this process has stored.
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -16,8 +23,25 @@ def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataF
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a result once to the shared work folder and read it from there:
     later steps use the copy instead of computing it again, also after an
-    executor is lost."""
+    executor is lost. What was shuffled for it is no longer needed then."""
     spark = df.sparkSession
     path = new_work_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_UP)
+        else:
+            spark.conf.set(CLEAN_UP, before)
+    copy = spark.read.schema(df.schema).parquet(path)
+    FOLDERS[copy] = path
+    return copy
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete stored tables that no later step reads."""
+    for df in tables:
+        spark, path = df.sparkSession, df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(FOLDERS.pop(df))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
