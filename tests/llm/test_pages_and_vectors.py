@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tickerlens.llm import main_text, neighbours, url_rules
@@ -105,3 +106,22 @@ def test_neighbours(spark, monkeypatch, data_dir):
             assert [i for i, _ in found] == best.tolist()
     assert hits >= 0.95 * 5 * len(got)
     assert neighbours.nearest(rows.limit(0), F.lit(True)).count() == 0
+
+
+ARTICLE = "<h1>A long heading for the day</h1>" + "".join(f"<p>Sentence number {i} of an article that is long enough to be one.</p>" for i in range(6))
+COMMENTS = "".join(f"<li><article class='comment-body'><p>Reader number {i} has an opinion on this and says so at length.</p></article></li>" for i in range(20))
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="content has-sidebar">{}</div>', '<div class="content-sidebar-wrap">{}</div>', '<main class="no-sidebar">{}</main>',
+    '<article class="post comment-open">{}</article>', "<form action=/x><div><article>{}</article></div></form>", "<form>{}</form>",
+    "<article title=don't>{}</article>",
+])
+def test_what_is_around_an_article_does_not_condemn_it(around):
+    """Made-up pages with a menu, a footer and, in some, more comments than text."""
+    text = "A long heading for the day " + " ".join(f"Sentence number {i} of an article that is long enough to be one." for i in range(6))
+    menu, footer = "<nav><a href=/>Home and more</a></nav>", "<div class='site-footer'><p>All rights reserved by nobody at all.</p></div>"
+    assert main_text.main_text(f"<html><body>{menu}{around.format(ARTICLE)}{footer}</body></html>") == text
+    comments = f"<ol class='comment-list'>{COMMENTS}</ol>"
+    if "form" not in around:
+        assert main_text.main_text(f"<html><body>{menu}{around.format(ARTICLE)}{comments}{footer}</body></html>") == text

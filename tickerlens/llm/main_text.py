@@ -24,7 +24,7 @@ SELF_CLOSED = r"(?:[^>]*[\s\"'])?[^\s\"'=>]*/"
 #: A comment, a script or style sheet, a declaration, or a tag.
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])(?!{SELF_CLOSED}>).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)",
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"'=]++|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*)|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)",
     re.I | re.S,
 )
 CLOSED = re.compile(SELF_CLOSED)
@@ -54,19 +54,40 @@ IN_CONTENT, IN_BOILERPLATE, PER_LENGTH, LINKED, NEXT_TO, SAME_PARENT = 4.0, -9.0
 
 
 class Element:
-    """An open element and what it and those around it say about their text."""
+    """An open element and what it and those around it say about their text.
 
-    __slots__ = ("bad", "good", "name", "parent")
+    Tags and whole names are sure signs of boilerplate. A form, or a name with
+    such a word in it, may also be what is around the article: it is if most of
+    the page's text is inside with an element for content, or a tenth with the
+    main heading.
+    """
+
+    __slots__ = ("_bad", "good", "holds", "length", "name", "parent", "sign")
 
     def __init__(self, name: str, attributes: str, parent: Element | None) -> None:
         self.name, self.parent = name, parent
-        self.good, self.bad = (parent.good, parent.bad) if parent else (False, False)
-        named = {w for m in NAMES.finditer(attributes) for w in WORDS.findall("".join(filter(None, m.groups())).lower())} if attributes else ()
+        self.good, self.length, self.holds, self._bad = parent is not None and parent.good, 0, 0, None
+        whole = "".join("".join(filter(None, m.groups())).lower() + " " for m in NAMES.finditer(attributes)).split() if attributes else ()
+        named = {w for one in whole for w in WORDS.findall(one)}
         inside = self.good and name == "header"  # an article's own heading
-        if name in CONTENT or (named and not CONTENT_NAMES.isdisjoint(named)):
-            self.good = True
-        if (name in BOILERPLATE and not inside) or (named and name not in ("html", "body") and not BOILERPLATE_NAMES.isdisjoint(named)):
-            self.bad = True
+        content = name in CONTENT or not CONTENT_NAMES.isdisjoint(named)
+        self.sign = None
+        if name not in ("html", "body"):
+            if (name in BOILERPLATE and name != "form" and not inside) or not BOILERPLATE_NAMES.isdisjoint(whole):
+                self.sign = "sure"
+            elif name == "form" or not BOILERPLATE_NAMES.isdisjoint(named):
+                self.sign = "likely"
+        self.good = self.good or content
+        if name == "h1" or (content and (self.sign is None or name in CONTENT or not CONTENT_NAMES.isdisjoint(whole))):
+            above, part = self, 10 if name == "h1" else 2
+            while above is not None and above.holds < part:
+                above.holds, above = part, above.parent
+
+    def bad(self, page_length: int) -> bool:
+        if self._bad is None:
+            around = self.holds * self.length > page_length
+            self._bad = self.sign == "sure" or (self.sign == "likely" and not around) or (self.parent is not None and self.parent.bad(page_length))
+        return self._bad
 
 
 def hidden_ends(tags: list[re.Match[str]]) -> dict[int, int]:
@@ -97,6 +118,9 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
             words = " ".join(unescape("".join(text)).split())
             if words:
                 blocks.append((words, linked, stack[-1]))
+                above = stack[-1]
+                while above is not None:
+                    above.length, above = above.length + len(words), above.parent
             text.clear()
         linked = 0
 
@@ -139,9 +163,9 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
     return blocks
 
 
-def cost_of(text: str, linked: int, parent: Element) -> float:
+def cost_of(text: str, linked: int, parent: Element, page_length: int) -> float:
     score = PER_LENGTH * (math.log2(1 + len(text)) - 3) + LINKED * min(1.0, linked / len(text))
-    return score + IN_CONTENT * parent.good + IN_BOILERPLATE * parent.bad
+    return score + IN_CONTENT * parent.good + IN_BOILERPLATE * parent.bad(page_length)
 
 
 def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -208,7 +232,8 @@ def labels(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool
 
 def main_text(html: str | None) -> str:
     blocks = blocks_of(html or "")
-    costs = [cost_of(*b) for b in blocks]
+    page_length = sum(len(text) for text, _, _ in blocks)
+    costs = [cost_of(*b, page_length) for b in blocks]
     edges, latest = [], {}
     for i, (_, _, parent) in enumerate(blocks):
         if i:
