@@ -92,12 +92,12 @@ def as_text(v) -> str | None:
     if v is None:
         return None
     if isinstance(v, str):
-        return v
+        return without_halves(v)
     if isinstance(v, _Number):
         return v.text
     if isinstance(v, bool):
         return "true" if v else "false"
-    return json.dumps(_plain(v), ensure_ascii=False)
+    return without_halves(json.dumps(_plain(v), ensure_ascii=False))
 
 
 def _plain(v):
@@ -135,7 +135,7 @@ def _member(members: _Members, key: str):
 
 
 def _entry(key, v) -> dict:
-    e = {"key": key, "num": as_number(v), "rec_name": None, "rec_gain": None, "inner": None}
+    e = {"key": as_text(key), "num": as_number(v), "rec_name": None, "rec_gain": None, "inner": None}
     e.update(_row(v))
     if isinstance(v, _Members):
         e["rec_name"] = as_text(_member(v, RECORD_NAME_KEY))
@@ -145,6 +145,11 @@ def _entry(key, v) -> dict:
     return e
 
 
+def without_halves(text: str) -> str:
+    """A string with U+FFFD for each half of a surrogate pair that an escape left alone."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def outline(body: str | None) -> dict | None:
     try:
         doc = load(body)

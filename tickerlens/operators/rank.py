@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlens.operators.position import positioned
+
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first k rows in the given order."""
@@ -27,14 +29,13 @@ def ranked_top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "ra
 def page(df: DataFrame, order: list[Column], page_no: int, page_size: int, position_col: str = "position") -> DataFrame:
     """Rows (page_no-1)*page_size+1 .. page_no*page_size of the ordering, numbered by position.
 
-    The offset and limit are pushed into the bounded top-k, so a page costs a
-    scan plus a heap of offset+page_size rows per partition.
+    Positions come from the sizes of sorted ranges, so a page far behind costs
+    what the first one does.
     """
     if page_no < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
-    skip = (page_no - 1) * page_size
-    cut = df.orderBy(*order).offset(skip).limit(page_size)
-    return cut.withColumn(position_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("long"))
+    last = page_no * page_size
+    return positioned(df, order, position_col).where(F.col(position_col).between(last - page_size + 1, last))
 
 
 def ranked_within(df: DataFrame, partition: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -1,31 +1,21 @@
 """Writing and reading the eight report documents of a batch run.
 
-A document is built by Spark: each row becomes one JSON entry, and the
-entries of a document are gathered in order into one text row. A report
-that grows with the number of names (net change, mean price) is split into
-range shards of at most ``max_entries`` entries, each a complete document in
-its own shard folder, so no single task or file has to hold all names. One
-shard is exactly the single document of the viewer format.
-
-A set of eight documents is written by one Spark job into a staging folder,
-one folder per report (report=NAME.json/shard=K), and published by a
-rename, so a viewer sees the earlier set or the new one, never a mix, and a
-failed run leaves the earlier set whole.
+Each row of a report becomes one JSON entry on a line of its own. Entries are
+written in parallel, in the report's order, and joined to one file per report,
+however many names it has. A set of documents is complete before it takes the
+place of the earlier one, so a failed run leaves that whole.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens import schema as S
-from tickerlens.functions.report_json import document_outline
 from tickerlens.sources import store
 
-MAX_ENTRIES = 100_000
-
 
 def json_scalar(c: Column) -> Column:
     """JSON text of a double: its number, with NaN and Infinity as bare tokens."""
@@ -72,56 +62,33 @@ def records_entry(value: str) -> Column:
     )
 
 
-# Opening, separator and closing text of each document shape; the map
-# document is indented by two spaces, one member per line.
-_LAYOUT = {
-    "pairs": ("[", ", ", "]"),
-    "records": ("[", ", ", "]"),
-    "map": ("{\n  ", ",\n  ", "\n}"),
-    "nested": ("{", ", ", "}"),
-}
-
-
-def document_rows(report: str, df: DataFrame, order: list[Column], entry: Column, shape: str,
-                  shards: int = 1) -> DataFrame:
-    """The document(s) of one report as rows (report, shard, doc).
+#: Opening and closing line of each document shape.
+_BRACKETS = {"pairs": "[]", "records": "[]", "map": "{}", "nested": "{}"}
 
-    With one shard the entries are gathered by a global aggregate, which
-    yields exactly one document even when the report is empty. With more,
-    rows are range-partitioned on the report order and each range becomes one
-    complete document.
-    """
-    open_, sep, close = _LAYOUT[shape]
-    empty = open_.strip() + close.strip()
-
-    def gather(entries: DataFrame, *keys: str) -> DataFrame:
-        items = F.transform(F.sort_array(F.collect_list(F.struct("pos", "e"))), lambda x: x["e"])
-        doc = F.when(F.size(items) == 0, F.lit(empty)).otherwise(
-            F.concat(F.lit(open_), F.array_join(items, sep), F.lit(close))
-        )
-        grouped = entries.groupBy(*keys) if keys else entries
-        return grouped.agg(doc.alias("doc"))
+#: Where a viewer opens the documents, below the output folder.
+FOLDER = "static/data"
 
-    if shards <= 1:
-        pos = F.row_number().over(Window.orderBy(*order))
-        docs = gather(df.select(pos.alias("pos"), entry.alias("e"))).withColumn("shard", F.lit(0))
-    else:
-        ranged = df.repartitionByRange(shards, *order).withColumn("shard", F.spark_partition_id())
-        pos = F.row_number().over(Window.partitionBy("shard").orderBy(*order))
-        docs = gather(ranged.select("shard", pos.alias("pos"), entry.alias("e")), "shard")
-    return docs.select(F.lit(f"{report}.json").alias("report"), F.format_string("%05d", "shard").alias("shard"), "doc")
 
+def document_lines(report: str, rows: DataFrame, entry: Column) -> DataFrame:
+    """The entries of one report, numbered by ``position``, as lines (report, position, line)."""
+    line = F.concat(F.when(F.col("position") > 1, ", ").otherwise("  "), entry)
+    return rows.select(F.lit(report).alias("report"), F.col("position").cast("bigint").alias("position"), line.alias("line"))
 
-def shard_count(rows: int, max_entries: int = MAX_ENTRIES) -> int:
-    return max(1, math.ceil(rows / max_entries))
 
+def write_documents(spark: SparkSession, lines: list[DataFrame], path: str) -> None:
+    """Write all eight documents below a folder that does not exist yet.
 
-def write_document_set(docs: list[DataFrame], path: str) -> None:
-    """Write the documents of a set in one job: path/report=NAME.json/shard=K/part-*.txt."""
-    union = docs[0]
-    for d in docs[1:]:
-        union = union.unionByName(d)
-    union.write.partitionBy("report", "shard").mode("overwrite").text(path)
+    Tasks write ranges of the lines. A document's parts are then joined to the
+    one file at static/data/NAME.json, without being parsed or held in memory.
+    """
+    ends = [(r, place, _BRACKETS[shape][i]) for r, shape in S.REPORTS for i, place in enumerate((0, (1 << 63) - 1))]
+    everything = reduce(DataFrame.unionByName, lines, spark.createDataFrame(ends, "report string, position bigint, line string"))
+    order = ["report", "position"]
+    parts = f"{path}/_parts"
+    everything.repartitionByRange(*order).sortWithinPartitions(*order).select("report", "line").write.partitionBy("report").text(parts)
+    for report, _ in S.REPORTS:
+        store.join_files(spark, f"{parts}/report={report}", f"{path}/{FOLDER}/{report}.json")
+    store.delete_made(spark, parts)
 
 
 def publish_set(spark: SparkSession, staged: str, root: str) -> str:
@@ -129,19 +96,37 @@ def publish_set(spark: SparkSession, staged: str, root: str) -> str:
     return store.publish(spark, staged, root)
 
 
+def place_documents(spark: SparkSession, staged: str, folder: str) -> None:
+    """Put each written document in the place of the earlier one below an output folder."""
+    for report, _ in S.REPORTS:
+        store.replace_file(spark, f"{staged}/{FOLDER}/{report}.json", f"{folder}/{FOLDER}/{report}.json")
+
+
 def current_set(spark: SparkSession, root: str) -> str | None:
     return store.latest_version_dir(spark, root)
 
 
-def read_set(spark: SparkSession, set_dir: str) -> DataFrame:
-    """The documents of one set: report, shard and text, one row per shard file."""
-    raw = spark.read.text(f"{set_dir}/report=*/shard=*", wholetext=True)
-    path = F.input_file_name()
-    return raw.select(
-        F.regexp_extract(path, r"/report=([^/]+)\.json/shard=", 1).alias("report"),
-        F.regexp_extract(path, r"shard=([0-9]+)", 1).try_cast("int").alias("shard"),
-        F.col("value").alias("body"),
-    )
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of the documents below a folder, as (report, position, line).
+
+    A file is read in blocks by several tasks; an entry's position is its place
+    in its block and the number of entries before that.
+    """
+    text = spark.read.text(f"{folder}/{FOLDER}/*.json")
+    block = ["report", "block"]
+    lines = text.select(
+        F.regexp_extract("_metadata.file_name", r"^(.+)\.json$", 1).alias("report"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    ).where(F.length("line") > 1)
+    path = store.new_work_dir(spark, "document_lines")
+    lines.write.parquet(path)
+    lines = spark.read.parquet(path)
+    before = Window.partitionBy("report").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy(block).count().select(*block, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy(block).orderBy("at"))
+    return lines.withColumn("place", place).join(starts, block).select("report", (F.col("start") + F.col("place")).cast("int").alias("position"), "line")
 
 
 _METRICS = {
@@ -156,38 +141,30 @@ _METRICS = {
 }
 
 
-def set_entries(docs: DataFrame) -> DataFrame:
-    """Flatten a document set to (report, position, name, metric, value).
-
-    Positions run across shards in shard order; the per-shard entry counts
-    form a table of one row per shard, so the running offset is cheap.
-    """
-    o = docs.withColumn("o", document_outline(F.col("body")))
-    counts = o.select("report", "shard", F.size("o.entries").alias("n"))
-    w = Window.partitionBy("report").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0))).select("report", "shard", "offset")
-    e = o.select("report", "shard", F.posexplode("o.entries").alias("pos", "e")).join(offsets, ["report", "shard"])
-    shape = F.col("report")
-    # The nested document repeats the name in its row, where a missing one stays null.
-    name = F.when(shape == "averagePrice", F.col("e.key")).when(shape == "weekPriceChange", F.get(F.col("e.inner"), 0)["item1"]).when(
-        shape == "weeklyUpwardTrendRecommendation", F.col("e.rec_name")
-    ).otherwise(F.col("e.item1"))
-    first = F.get(F.col("e.inner"), 0)
-    metrics = F.when(
-        shape == "weekPriceChange",
-        F.array(
-            F.struct(F.lit("total_change_pct").alias("metric"), first["item2"].alias("value")),
-            F.struct(F.lit("total_change_amount").alias("metric"), first["item3"].alias("value")),
-        ),
-    )
-    for rep, (metric,) in ((r, m) for r, m in _METRICS.items() if len(m) == 1):
-        value = {"averagePrice": F.col("e.num"), "weeklyUpwardTrendRecommendation": F.col("e.rec_gain")}.get(
-            rep, F.col("e.item2")
-        )
-        metrics = metrics.when(shape == rep, F.array(F.struct(F.lit(metric).alias("metric"), value.alias("value"))))
-    return e.select(
-        "report",
-        (F.col("offset") + F.col("pos") + 1).cast("int").alias("position"),
-        name.alias("name"),
-        F.inline(metrics),
-    )
+def number(text: Column) -> Column:
+    """A JSON number's text as double; NaN and Infinity come with quotes."""
+    return F.btrim(text, F.lit('"')).try_cast("double")
+
+
+def entries(lines: DataFrame) -> DataFrame:
+    """Document lines as (report, position, name, metric, value)."""
+    entry = F.regexp_replace("line", "^(, |  )", "")
+    item = F.from_json(entry, "array<string>")
+    member = F.map_entries(F.from_json(F.concat(F.lit("{"), entry, F.lit("}")), "map<string,string>"))[0]
+    change = F.from_json(F.concat(F.lit("{"), entry, F.lit("}")), "map<string,array<array<string>>>")
+    row = F.map_values(change)[0][0]
+    record = F.from_json(entry, "map<string,string>")
+    #: By shape: the name and the values. The nested document repeats the name in its row, where a missing one stays null.
+    read = {
+        "pairs": (item[0], [item[1]]),
+        "map": (member["key"], [member["value"]]),
+        "nested": (row[0], [row[1], row[2]]),
+        "records": (record[S.RECORD_NAME_KEY], [record[S.RECORD_GAIN_KEY]]),
+    }
+    out = []
+    for shape, (name, values) in read.items():
+        for metrics in {tuple(_METRICS[r]) for r, s in S.REPORTS if s == shape}:
+            reports = [r for r, s in S.REPORTS if s == shape and tuple(_METRICS[r]) == metrics]
+            found = F.array(*(F.struct(F.lit(m).alias("metric"), number(v).alias("value")) for m, v in zip(metrics, values)))
+            out.append(lines.where(F.col("report").isin(reports)).select("report", "position", name.alias("name"), F.inline(found)))
+    return reduce(DataFrame.unionByName, out)

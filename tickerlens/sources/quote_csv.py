@@ -8,14 +8,14 @@ quotes, and keeps spaces around names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens import schema as S
 from tickerlens.functions.columns import parse_float, parse_int
-
-#: Columns that a file may have; the five known ones can be any of them.
-MOST_COLUMNS = 16
+from tickerlens.sources.store import new_work_dir
 
 _OPTIONS = {
     "header": True,
@@ -35,16 +35,37 @@ def write_quote_csv(quotes: DataFrame, path: str) -> None:
 def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder of quote CSV files into typed quotes (name, price,
     trades_7d, change_pct, change_amount). Each file's columns bind by its own
-    header, so files may differ in their order and in further columns."""
-    columns = [f"c{i}" for i in range(MOST_COLUMNS)]
-    options = _OPTIONS | {"header": False, "multiLine": True}
-    raw = spark.read.schema(", ".join(f"{c} string" for c in columns)).options(**options).csv(path)
+    header, so files may differ in their order and in further columns. A file
+    with rows but without that header is an error.
+
+    A first pass over the plain lines finds the headers. It also tells whether
+    any field holds a line break; only then is each file read in one piece.
+    """
     headers = [S.HEADER_OF[c] for c in S.CSV_COLUMNS]
-    raw = raw.select(F.input_file_name().alias("file"), F.array(*columns).alias("fields"))
-    labels = F.transform("fields", lambda x: F.regexp_replace(x, "^\ufeff", ""))
-    is_header = F.forall(F.array(*map(F.lit, headers)), lambda h: F.coalesce(F.array_contains(labels, h), F.lit(False)))
-    orders = raw.where(is_header).select("file", labels.alias("labels")).distinct()
-    rows = raw.where(~is_header).join(orders, "file")
+    line = F.col("value")
+    is_header = reduce(lambda a, b: a & b, (line.contains(h) for h in headers))
+    found = spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min(F.when(is_header, F.regexp_replace(line, "^\ufeff", ""))).alias("header"),
+        F.max(F.length(F.regexp_replace(line, '[^"]', "")) % 2).alias("broken"),
+    )
+    store = new_work_dir(spark, "csv_headers")
+    found.write.parquet(store)
+    found = spark.read.parquet(store)
+    nameless, broken, most = found.agg(
+        F.min(F.when(F.col("header").isNull(), F.col("file"))), F.max("broken"), F.max(F.length("header") - F.length(F.replace("header", F.lit(","))))
+    ).first()
+    if nameless is not None:
+        raise ValueError(f"{nameless} has no line with the headers {', '.join(headers)}")
+
+    columns = [f"c{i}" for i in range(max(len(headers), 1 + (most or 0)))]
+    schema = ", ".join(f"{c} string" for c in columns)
+    raw = spark.read.schema(schema).options(**_OPTIONS | {"header": False, "multiLine": bool(broken)}).csv(path)
+    raw = raw.select(F.col("_metadata.file_path").alias("file"), F.array(*columns).alias("fields"))
+    header = F.from_csv("header", schema)
+    labels = found.select("file", F.array(*(header[c] for c in columns)).alias("labels"))
+    known = F.array(*map(F.lit, headers))
+    is_header = F.size(F.array_intersect(F.transform("fields", lambda x: F.regexp_replace(x, "^\ufeff", "")), known)) == len(headers)
+    rows = raw.where(~is_header).join(labels, "file")
 
     def field(c: str):
         return F.get("fields", F.array_position("labels", S.HEADER_OF[c]).cast("int") - 1)

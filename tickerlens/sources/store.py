@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -62,6 +63,53 @@ def staging_dir(root: str) -> str:
     return f"{root}/_staging-{uuid.uuid4().hex}"
 
 
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def join_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Join the part files of a folder, in the order of their names, to one file.
+
+    File systems that can do so join them by their blocks alone; elsewhere
+    their bytes are copied through a small buffer.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, out = _fs(spark, target)
+    fs.mkdirs(out.getParent())
+    parts = [_fs(spark, f"{folder}/{name}")[1] for name in list_children(spark, folder) if name.startswith("part-")]
+    array = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+    for i, part in enumerate(parts[1:]):
+        array[i] = part
+    try:
+        if len(parts) > 1:
+            fs.concat(parts[0], array)
+    except Py4JJavaError as error:
+        if "UnsupportedOperationException" not in str(error.java_exception):
+            raise
+        stream = fs.create(out, False)
+        for part in parts:
+            source = fs.open(part)
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, stream, 1 << 16, False)
+            source.close()
+        stream.close()
+        return
+    rename(spark, f"{folder}/{parts[0].getName()}", target)
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a place where an earlier one may be, which it replaces at once."""
+    jvm = spark.sparkContext._jvm
+    fs, s = _fs(spark, source)
+    _, t = _fs(spark, target)
+    fs.mkdirs(t.getParent())
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(s), fs.makeQualified(t), overwrite)
+
+
 VERSION_PREFIX = "v="
 
 

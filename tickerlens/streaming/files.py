@@ -36,7 +36,7 @@ def run_file_ingest(stream: DataFrame, root: str, checkpoint: str) -> None:
     run_available(stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint))
 
 
-def run_report_refresh(stream: DataFrame, root: str, checkpoint: str, max_entries: int | None = None) -> None:
+def run_report_refresh(stream: DataFrame, root: str, checkpoint: str) -> None:
     """After each micro-batch of new files, publish a fresh set of the eight report documents.
 
     New typed rows are ingested as above. Running per-name sums are kept as a
@@ -69,9 +69,9 @@ def run_report_refresh(stream: DataFrame, root: str, checkpoint: str, max_entrie
                 sums.write.parquet(f"{staged}/sums")
                 committed_runs.write.parquet(f"{staged}/runs")
                 current = store.publish(spark, staged, totals_root, batch_id + 1)
-        summary = tables.summary_from_contributions(spark.read.parquet(f"{current}/sums"))
-        kwargs = {"max_entries": max_entries} if max_entries else {}
-        batch.write_reports_from_summary(spark, summary, f"{root}/reports", **kwargs)
+        summary_path = f"{store.new_work_dir(spark, 'report_refresh')}/summary"
+        tables.summary_from_contributions(spark.read.parquet(f"{current}/sums")).write.parquet(summary_path)
+        batch.write_reports_from_summary(spark, spark.read.parquet(summary_path), f"{root}/reports")
 
     run_available(stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
 
