@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.plans import approx, batch, history, models, quality, reports, screens, tables, watchlists
+from tickerlens.plans import approx, batch, history, models, performance, quality, reports, screens, tables, watchlists
 from tickerlens.sources import quote_files, report_docs, store
 from tickerlens.sources.tables import read_quote_file_lines, read_quotes, read_report_docs, read_watchlists
 
@@ -183,6 +183,14 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_correlations(*_with_lists(spark, data_dir))
 
 
+def watchlist_value_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.watchlist_value_series(*_with_lists(spark, data_dir))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.recommendation_backtest(read_quotes(spark, data_dir))
+
+
 def feed_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_price_spread(read_quotes(spark, data_dir))
 
