@@ -15,13 +15,14 @@ from tickerlens.llm.tables import stored, table
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones, accepts."""
-    scored = quality_model.fit(docs, table(spark, data_dir, "labels")).scores(docs)
-    return scored.where("score >= 0.5").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))  # documents may have columns named like results
+    return quality_model.fit(docs, table(spark, data_dir, "labels")).scores(rows, "row.text").where("score >= 0.5").select("row.*")
 
 
 def keep_passing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules and come from a source that passes."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))
+    return quality_rules.judge(rows, "row.source", "row.text").where("kept").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
