@@ -22,3 +22,11 @@ def test_empty(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir)
     assert docs.count() == 0
+
+
+def test_columns_named_like_results_stay(spark, small_dir):
+    names = ("score", "n_words", "counts", "repeats", "kept")
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr("*", *(f"'own' as {n}" for n in names))
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_passing):
+        docs = stage(spark, docs, small_dir)
+        assert docs.select(*names).distinct().collect() == [("own",) * 5]
