@@ -1,5 +1,6 @@
 """Address rules, main texts and nearest neighbours against plain searches."""
 
+import bisect
 import itertools
 import random
 import re
@@ -38,6 +39,15 @@ def test_url_rules(spark, monkeypatch):
     assert {r["verdict"] for r in url_rules.judge(rows, known.limit(0)).collect()} == {"allow"}
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 8, 1999])
+def test_ranges_of_addresses(spark, n):
+    rng = random.Random(n)
+    borders = sorted((rng.choice(["", "a", "é", "net.", "中"]) + str(rng.randrange(300)), rng.randrange(-9, 9)) for _ in range(n))
+    keys = spark.createDataFrame([*borders, ("", -10), ("zz", 0), ("🎉", 0)], "key string, spread bigint")
+    got = keys.select("key", "spread", url_rules.part_of(borders, F.col("key"), F.col("spread")).alias("part")).collect()
+    assert [r["part"] for r in got] == [bisect.bisect_right(borders, (r["key"], r["spread"])) for r in got]
+
+
 PAGE = """<html><body class="has-sidebar"><header><a href=/>Site</a></header><div class="cookie-notice">We use cookies to make this
 site better for you, ok?</div><main><h1>T&amp;itle</h1><p>Hello <b>wor</b>ld, one two three.<p>a < b and so on &lt;c&gt;</p>
 <div class=ad-box><p>Buy now the best thing in the world ever</p></div><p>Last.</p><form><label>Name</label><input></form></main>

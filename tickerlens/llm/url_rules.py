@@ -9,7 +9,7 @@ bottom.
 
 from __future__ import annotations
 
-import re
+import json
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -95,11 +95,13 @@ def range_borders(rows: DataFrame, n: int, parts: int) -> list[tuple[str, int]]:
 
 
 def part_of(borders: list[tuple[str, int]], key: Column, spread: Column) -> Column:
-    """The number of borders at or below a key."""
+    """The number of borders at or below a key, found by halving steps."""
     if not borders:
         return F.lit(0)
-    known = F.array(*(F.struct(F.lit(k).alias("key"), F.lit(s).alias("spread")) for k, s in borders))
-    return F.size(F.filter(known, lambda b: b <= F.struct(key.alias("key"), spread.alias("spread"))))
+    known = F.from_json(F.lit(json.dumps([{"key": k, "spread": s} for k, s in borders])), "array<struct<key: string, spread: bigint>>")
+    steps = F.array(*(F.lit(1 << b) for b in reversed(range(len(borders).bit_length()))))
+    sought = F.struct(key.alias("key"), spread.alias("spread"))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= sought, at + step).otherwise(at))
 
 
 class OpenRule:
