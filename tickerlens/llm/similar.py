@@ -108,16 +108,18 @@ def sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return some.mapInPandas(run, "id string, shingles array<bigint>").select(F.col("id").cast("bigint").alias("id"), "shingles")
 
 
-def candidates(groups: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]:
+def candidates(groups: DataFrame, prefixes: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]:
     """Pairs of groups to compare, and groups with the leaders of their families."""
     # A group's members share its prefix: it has a mark of its own to meet at.
-    marks = F.when(F.col("members") > 1, F.concat("prefix", F.array(F.xxhash64("group", F.lit("group"))))).otherwise(F.col("prefix"))
-    postings = groups.select(F.posexplode(marks).alias("at", "token"), "group", "n", "members", F.size("prefix").alias("length"))
-    postings = postings.withColumn("own", F.col("at") == F.col("length")).drop("at", "length")
+    own_mark = F.xxhash64("group", F.lit("group"))
+    marks = F.when(F.col("members") > 1, F.concat("prefix", F.array(own_mark))).otherwise(F.col("prefix"))
+    # Most shingles are in one group only: all else is added to those that are left.
+    postings = groups.join(prefixes, "group").select(F.explode(marks).alias("token"), "group", "members")
     weights = postings.groupBy("token").agg(F.sum("members").alias("weight")).where("weight > 1")
-    met = stored(postings.join(weights, "token").withColumn("warm", F.col("weight") > WARM), JOB)
-    warmth = met.groupBy("group").agg(F.count(F.when(F.col("warm") & ~F.col("own"), 1)).alias("warmth"))
-    shared = stored(met.join(warmth, "group"), JOB)
+    met = stored(postings.select("token", "group").join(weights, "token"), JOB)
+    marked = met.withColumns({"warm": F.col("weight") > WARM, "own": F.col("token") == own_mark})
+    warmth = marked.groupBy("group").agg(F.count(F.when(F.col("warm") & ~F.col("own"), 1)).alias("warmth"))
+    shared = stored(marked.join(warmth.join(groups.select("group", "n"), "group"), "group"), JOB)
     discard(met)
 
     cold = shared.where("not warm").select("token", "group", "n", "warmth", "own")
@@ -233,7 +235,9 @@ def groups(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (4, 5),
     members = stored(classes.join(grouped.select("n", "start", "group"), ["n", "start"]).select("class", "group"), JOB)
 
     prefixes = named.groupBy(F.col("id").alias("group")).agg(F.first("prefix").alias("prefix"))
-    group_pairs, led = candidates(grouped.join(prefixes, "group"), like)
+    group_pairs, led = candidates(grouped, prefixes, like)
+    prefixed, signed = signed, stored(signed.select("id", "n", "high", "low"), JOB)
+    discard(prefixed)
     pairs = group_pairs.join(members.toDF("a", "group"), "group").join(members.toDF("b", "group_b"), "group_b")
     pairs = stored(pairs.where("group != group_b or a < b").select("a", "b"), JOB)
     led_by = stored(led.join(members, "group").select(F.col("leader").alias("a"), F.col("class").alias("b")).where("a != b"), JOB)
@@ -252,7 +256,7 @@ def groups(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (4, 5),
 
     named_classes = classes.select("n", "high", "low", "class").join(found, F.col("class") == F.col("node"), "left")
     named_classes = stored(named_classes.select("n", "high", "low", F.coalesce("component", "class").alias("component")), JOB)
-    return signed.select("id", "n", "high", "low").join(named_classes, ["n", "high", "low"], "left").select(
+    return signed.join(named_classes, ["n", "high", "low"], "left").select(
         F.col("id").cast(id_type).alias(id_column), F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).cast(id_type).alias("component_id"),
     )
