@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.plans import approx, batch, history, models, performance, quality, reports, screens, tables, watchlists
+from tickerlens.plans import approx, batch, clean, history, models, performance, quality, reports, screens, tables, watchlists
 from tickerlens.sources import quote_files, report_docs, store
 from tickerlens.sources.tables import read_quote_file_lines, read_quotes, read_report_docs, read_watchlists
 
@@ -271,6 +271,12 @@ def quote_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_partitioned(spark, root)
 
 
+def clean_quote_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean table and its quarantine, and return the clean one."""
+    root = store.new_work_dir(spark, "clean_quote_table")
+    return clean.read_clean_table(spark, clean.write_clean_table(read_quotes(spark, data_dir), root))
+
+
 def quote_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all quotes, then merge the latest week again, which changes nothing."""
     work = store.new_work_dir(spark, "quote_upsert_latest")
