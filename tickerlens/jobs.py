@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.plans import approx, batch, clean, history, models, performance, quality, reports, screens, tables, watchlists
+from tickerlens.plans import approx, batch, candles, clean, history, models, performance, quality, reports, screens, tables, watchlists
 from tickerlens.sources import quote_files, report_docs, store
 from tickerlens.sources.tables import read_quote_file_lines, read_quotes, read_report_docs, read_watchlists
 
@@ -133,6 +133,10 @@ def rolling_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rolling_week_change(read_quotes(spark, data_dir))
 
 
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candles.price_candles(read_quotes(spark, data_dir))
+
+
 def top_gainers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.top_gainers_by_day(read_quotes(spark, data_dir))
 
