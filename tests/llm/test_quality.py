@@ -2,7 +2,10 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tickerlens.llm import quality_model, quality_rules
@@ -75,6 +78,29 @@ def test_model_on_held_out(spark, data_dir):
     assert right > 0.97
 
 
+def test_batches_learn_as_well_as_all_examples(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
+    known = docs.join(labels.where("quality is not null"), "doc_id").select("text", "quality", quality_model.held_out(F.col("doc_id")).alias("out"))
+    others, loss = known.where("out").toPandas(), {}
+    for batch in (0.1, 1.0):
+        score = np.clip(quality_model.QualityModel(known.where("not out"), batch=batch).score_texts(others["text"]), 1e-6, 1 - 1e-6)
+        loss[batch] = -np.log(np.where(others["quality"] == 1, score, 1 - score)).mean()
+    assert loss[0.1] <= loss[1.0] + 0.005
+
+
+def test_scores_are_sums_over_all_pairs(spark, texts):
+    rows = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, quality int")
+    model, some = quality_model.QualityModel(rows), pd.Series([t for t in texts if len(t or "") < 300])
+    words_in, figures = quality_model.features(some)
+    for (own, values), row, score in zip(words_in, figures, model.score_texts(some)):
+        x = np.zeros(len(model.linear))
+        x[own] = values
+        x[quality_model.HASHED_TO :] = [(f - m) / d if d else 0 for f, m, d in zip(row, model.mean, model.deviation)]
+        there = np.flatnonzero(x)
+        total = model.intercept + x @ model.linear + sum(model.factors[i] @ model.factors[j] * x[i] * x[j] for i, j in combinations(there, 2))
+        assert abs(score - 1 / (1 + np.exp(-total))) < 1e-9
+
+
 def test_model_odd_rows(spark, texts):
     rows = spark.createDataFrame([(i, t, 5, i % 2) for i, t in enumerate(texts)], "doc_id bigint, text string, words int, quality int")
     scored = quality_model.QualityModel(rows).scores(rows).collect()

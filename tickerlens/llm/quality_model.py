@@ -69,9 +69,10 @@ def examples(labelled: DataFrame) -> DataFrame:
 
 
 class QualityModel:
-    """Fitted on texts with labels 0 and 1; scores any texts."""
+    """Fitted on texts with labels 0 and 1; scores any texts. Each step of the
+    training reads a batch of the examples, drawn anew."""
 
-    def __init__(self, labelled: DataFrame, text_column: str = "text", label_column: str = "quality") -> None:
+    def __init__(self, labelled: DataFrame, text_column: str = "text", label_column: str = "quality", batch: float = 0.1) -> None:
         rows = labelled.where(F.col(label_column).isin(0, 1)).select(F.col(text_column).alias("text"), F.col(label_column).cast("double").alias("label"))
         rows = examples(rows).persist()
         share = rows.agg(F.avg("label")).first()[0]
@@ -80,7 +81,7 @@ class QualityModel:
         if self.constant is None:
             scaler = StandardScaler(inputCol="figures", outputCol="scaled", withMean=True).fit(rows)
             both = VectorAssembler(inputCols=["words", "scaled"], outputCol="features").transform(scaler.transform(rows))
-            machine = FMClassifier(factorSize=4, maxIter=120, miniBatchFraction=0.1, stepSize=0.05, regParam=1e-3, initStd=0.01, seed=1).fit(both)
+            machine = FMClassifier(factorSize=4, maxIter=120, miniBatchFraction=batch, stepSize=0.05, regParam=1e-3, initStd=0.01, seed=1).fit(both)
             self.mean, self.deviation = scaler.mean.toArray(), scaler.std.toArray()
             self.intercept, self.linear, self.factors = machine.intercept, machine.linear.toArray(), machine.factors.toArray()
         rows.unpersist()
