@@ -18,6 +18,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,6 +197,11 @@ def read_summary(spark: SparkSession, root: str) -> DataFrame:
 INGEST_COLUMNS = ["file_name", "line_no", "file_date", *S.CSV_COLUMNS]
 
 
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """The quote rows of delivered lines, with the date of their file."""
+    return quote_files.load_quote_lines(lines).withColumn("file_date", quote_files.file_date()).select(*INGEST_COLUMNS)
+
+
 def ingest_quote_files(spark: SparkSession, lines: DataFrame, root: str) -> str | None:
     """Load the files in ``lines`` that no earlier run has loaded.
 
@@ -213,9 +219,7 @@ def ingest_quote_files(spark: SparkSession, lines: DataFrame, root: str) -> str
     if files.isEmpty():
         return None
     run = f"r{uuid.uuid4().hex}"  # a letter first, so the folder value always reads back as text
-    quote_files.load_quote_lines(lines).withColumn("file_date", quote_files.file_date()).select(
-        *INGEST_COLUMNS
-    ).write.parquet(f"{root}/quotes/run={run}")
+    typed_rows(lines).write.parquet(f"{root}/quotes/run={run}")
     quote_files.quote_line_rejects(lines).write.parquet(f"{root}/quarantine/run={run}")
     files.write.parquet(f"{loaded_root}/run={run}")
     return run
@@ -227,16 +231,20 @@ def committed_runs(spark: SparkSession, root: str) -> list[str]:
     return [r for r in store.list_children(spark, loaded) if r.startswith("run=") and store.exists(spark, f"{loaded}/{r}/_SUCCESS")]
 
 
-def _committed(spark: SparkSession, root: str, part: str) -> DataFrame:
-    return spark.read.parquet(*(f"{root}/{part}/{r}" for r in committed_runs(spark, root)))
+def _committed(spark: SparkSession, root: str, part: str, made: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What all finished runs stored; without any, no rows of the columns that `made` gives."""
+    folders = [f"{root}/{part}/{r}" for r in committed_runs(spark, root)]
+    if not folders:
+        return made(spark.createDataFrame([], "file_name string, line_no int, line string"))
+    return spark.read.parquet(*folders)
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    return _committed(spark, root, "quotes").select(*INGEST_COLUMNS)
+    return _committed(spark, root, "quotes", typed_rows).select(*INGEST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return _committed(spark, root, "quarantine")
+    return _committed(spark, root, "quarantine", quote_files.quote_line_rejects)
 
 
 # ---------------------------------------------------------------- CSV export
