@@ -4,7 +4,7 @@ Report documents mix strings and numbers in one array, may repeat an object
 key, and may hold the tokens NaN and Infinity. Spark's JSON reader folds
 repeated keys and reorders variant objects, so the document text is read by
 Python's json module (which keeps member order and accepts those tokens)
-inside an Arrow-batched UDF, and returned as a flat outline that the report
+inside a UDF, and returned as a flat outline that the report
 readers explode and filter with ordinary Spark expressions.
 
 Outline of a body:
@@ -188,4 +188,5 @@ OUTLINE_TYPE = T.StructType(
     ]
 )
 
-document_outline = F.udf(outline, OUTLINE_TYPE, useArrow=True)
+# An outline takes many times its document's memory: without Arrow, few are held at once.
+document_outline = F.udf(outline, OUTLINE_TYPE, useArrow=False)
