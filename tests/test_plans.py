@@ -5,8 +5,8 @@ import re
 
 import pytest
 
-from tickerlens.plans import history, quality, reports, screens
-from tickerlens.sources.tables import read_quotes
+from tickerlens.plans import history, quality, reports, screens, watchlists
+from tickerlens.sources.tables import read_quotes, read_watchlists
 
 CORE = [
     reports.name_summary, reports.heavily_traded, reports.net_change, reports.mean_price,
@@ -45,3 +45,8 @@ def test_gain_filter_reaches_the_scan(spark, data_dir):
 def test_top_k_is_a_bounded_sort(spark, data_dir):
     text = _plan(reports.volume_picks(read_quotes(spark, data_dir)))
     assert "TakeOrderedAndProject(limit=20" in text and "Sort [" not in text
+
+
+def test_correlations_do_not_shuffle_the_days_of_pairs(spark, small_dir):
+    found = watchlists.watchlist_correlations(read_quotes(spark, small_dir), read_watchlists(spark, small_dir))
+    assert "hashpartitioning(name_b" not in _plan(found)
