@@ -50,3 +50,10 @@ def test_top_k_is_a_bounded_sort(spark, data_dir):
 def test_correlations_do_not_shuffle_the_days_of_pairs(spark, small_dir):
     found = watchlists.watchlist_correlations(read_quotes(spark, small_dir), read_watchlists(spark, small_dir))
     assert "hashpartitioning(name_b" not in _plan(found)
+
+
+def test_more_quotes_are_grouped_by_more_tasks(spark, small_dir, monkeypatch):
+    quotes = read_quotes(spark, small_dir)
+    monkeypatch.setattr(quality, "TASK_ROWS", quotes.count() // 10, raising=False)
+    dealt = re.findall(r"hashpartitioning\(name#\d+, trade_date#\d+, (\d+)\)", _plan(quality.feed_price_spread(quotes)))
+    assert dealt in (["10"], ["11"])

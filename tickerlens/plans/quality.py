@@ -4,6 +4,8 @@ board."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,15 +104,24 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+#: Quotes that one task groups at once.
+TASK_ROWS = 250_000
+
+
+def tasks_for(rows: int) -> int:
+    return max(1, math.ceil(rows / TASK_ROWS))
+
+
 def feed_price_spread(quotes: DataFrame) -> DataFrame:
     """Where feeds disagree: per name and trading date quoted by two or more feeds,
     the lowest and highest of the feeds' mean prices and their spread.
 
-    Prices are first averaged per feed (a partial aggregate), so the second
-    aggregate sees at most one row per feed of each name and day.
+    Prices are first averaged per feed. Quotes are dealt by name and date before
+    that, which serves both aggregates, to as many tasks as their number needs.
     """
+    priced = quotes.where(F.col(S.NAME).isNotNull() & usable(S.PRICE)).select(S.NAME, S.TRADE_DATE, S.FEED, S.PRICE)
     per_feed = (
-        quotes.where(F.col(S.NAME).isNotNull() & usable(S.PRICE))
+        priced.repartition(tasks_for(quotes.count()), S.NAME, S.TRADE_DATE)
         .groupBy(S.NAME, S.TRADE_DATE, S.FEED)
         .agg(F.avg(S.PRICE).alias("feed_price"))
     )
