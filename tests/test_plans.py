@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tickerlens.plans import history, quality, reports, screens, watchlists
+from tickerlens.plans import history, models, quality, reports, screens, watchlists
 from tickerlens.sources.tables import read_quotes, read_watchlists
 
 CORE = [
@@ -57,3 +57,7 @@ def test_more_quotes_are_grouped_by_more_tasks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(quality, "TASK_ROWS", quotes.count() // 10, raising=False)
     dealt = re.findall(r"hashpartitioning\(name#\d+, trade_date#\d+, (\d+)\)", _plan(quality.feed_price_spread(quotes)))
     assert dealt in (["10"], ["11"])
+
+
+def test_direction_features_sort_the_days_once(spark, small_dir):
+    assert len(re.findall(r"\bSort \[", _plan(models.direction_features(read_quotes(spark, small_dir))))) == 1
