@@ -1,8 +1,10 @@
 """Groups of similar documents against a comparison of all pairs."""
 
 import random
+import tracemalloc
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickerlens.llm import similar
 
@@ -68,3 +70,22 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, similar.groups(docs, 3).collect()), key=str)
     assert got == sorted([(1, 2, 1), (1, 2, 1), (None, 2, None), (2, 2, 1)], key=str)
     assert similar.groups(docs.limit(0)).count() == 0
+
+
+def test_rare_words_take_no_lasting_memory():
+    tracemalloc.start()
+    for i in range(200):
+        similar.shingles(" ".join(f"w{j}" for j in range(500 * i, 500 * i + 500)), 3)
+    left, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert left < 1 << 20
+
+
+def test_whole_sets_go_to_near_pairs_only(spark, monkeypatch):
+    """Sets that share a third are told apart by half of their shingles."""
+    sets = spark.createDataFrame([(i, [*range(200), *range(1000 * i, 1000 * i + 400)]) for i in range(1, 9)] + [(9, [*range(200), *range(1000, 1401)])], "id bigint, shingles array<bigint>")
+    pairs = sets.select(F.col("id").alias("a")).join(sets.select(F.col("id").alias("b"))).where("a < b")
+    whole, compared = [], similar.compared
+    monkeypatch.setattr(similar, "compared", lambda near, *rest: whole.append(near.count()) or compared(near, *rest))
+    assert [tuple(r) for r in similar.alike(pairs, sets, similar.Likeness(9, 10)).collect()] == [(1, 9)]
+    assert whole == [1]
