@@ -89,3 +89,19 @@ def test_whole_sets_go_to_near_pairs_only(spark, monkeypatch):
     monkeypatch.setattr(similar, "compared", lambda near, *rest: whole.append(near.count()) or compared(near, *rest))
     assert [tuple(r) for r in similar.alike(pairs, sets, similar.Likeness(9, 10)).collect()] == [(1, 9)]
     assert whole == [1]
+
+
+def test_members_of_a_large_family_do_not_all_meet(spark):
+    """Made-up sets that each differ from one text in places of their own, and
+    from their leader also in its places. Two of them are alike."""
+    base, own = set(range(1000, 1100)), lambda i, k: set(range(10_000 * i, 10_000 * i + k))
+    members = {i: (base - {1000 + i % 90, 1001 + i % 90, 1002 + i % 90}) | own(i, 8) for i in range(2, 202)}
+    members[300] = members[2] - {1050} | {7}
+    leader = (base - {1095, 1096, 1097}) | own(1, 8)
+    rows = [(1, i, sorted(leader), sorted(m), i) for i, m in members.items()]
+    stars = spark.createDataFrame(rows, "a bigint, b bigint, set_a array<bigint>, set_b array<bigint>, component bigint")
+    like = similar.Likeness(9, 10)
+    alike = {(i, j) for i in members for j in members if i < j and 10 * len(members[i] & members[j]) >= 9 * len(members[i] | members[j])}
+    met = {tuple(sorted(r)) for r in similar.differences(stars, like).collect()}
+    assert alike == {(2, 300)} and alike <= met
+    assert len(met) < len(members)
