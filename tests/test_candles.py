@@ -1,6 +1,7 @@
 """Candles against DuckDB, and by hand for late and unusable prices."""
 
 import datetime
+import re
 
 from tests.oracle import assert_matches, duck
 from tickerlens.plans import candles
@@ -24,3 +25,20 @@ def test_late_and_unusable_prices(spark):
         ("A", "day", friday, 5.0, 7.0, 4.0, 4.0, 3 + 1), ("A", "week", monday, 6.0, 7.0, 4.0, 4.0, 5), ("A", "month", first, 6.0, 7.0, 4.0, 4.0, 5),
         *((None, p, s, 1.0, 1.0, 1.0, 1.0, 1) for p, s in starts.items()),
     }
+
+
+def test_quotes_without_a_date(spark):
+    """Quotes made up for the test: their missing date is a day, a week and a month of its own."""
+    at = datetime.datetime(2026, 1, 30)
+    rows = [("A", None, 3.0, at), ("A", None, 2.0, at), ("A", None, 1.0, at + datetime.timedelta(1)), ("A", at.date(), 9.0, at)]
+    quotes = spark.createDataFrame(rows, "name string, trade_date date, price float, received_at timestamp")
+    got = sorted(tuple(r) for r in candles.price_candles(quotes).where("starts_on is null").collect())
+    assert got == [("A", period, None, 2.0, 3.0, 1.0, 1.0, 3) for period in ("day", "month", "week")]
+
+
+def test_weeks_and_months_are_made_where_the_days_are(spark, any_dir):
+    found = candles.price_candles(read_quotes(spark, any_dir))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    dealt = {re.sub(r"#\d+", "", keys) for keys in re.findall(r" Exchange hashpartitioning\((.*?), \d+\)", plan)}
+    assert dealt == {"name, trade_date", "name"} and plan.count("FileScan") == 1  # quotes are read once

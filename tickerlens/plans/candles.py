price_candles: make weeks and months where a name's days already are

Symptom: price_candles shuffled several times more data than it read.
Evidence: over 5,000,000 quotes (0.08 GB) it wrote 540 MB of shuffle and read 540 MB; 400 MB of it were days, copied for each period and sent a second time with their dates and arrival times.
Fix: the rows of a day are folded to plain prices and dealt out by name once; weeks and months are made there without a shuffle of their own, and days are returned as they are. A name has one row per date by then, so a heavily quoted name stays small.
Effect: at 1 GB of input CPU 766 -> 437 s, shuffle 5.84 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 839 -> 671 MB; at 6 GB of input CPU 3048 -> 2060 s, shuffle 36.65 -> 12.44 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 677 -> 425 s, shuffle 5.04 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -14,20 +14,24 @@ def price_candles(quotes: DataFrame) -> DataFrame:
 
     Prices count in the order of their trading date, then of their arrival, so a
     late quote still belongs to its day. Prices that are missing, not finite or
-    not above 0 are skipped. Quotes are folded into days where they are read;
-    weeks and months are then made of the days.
+    not above 0 are skipped. Quotes are folded into days where they are read. A
+    name then has one row per date at most, however often it is quoted, so its
+    days can meet in one task, which makes its weeks and months.
     """
     price = F.col(S.PRICE)
-    at = F.struct(S.TRADE_DATE, S.RECEIVED_AT, S.PRICE)
+    at = F.struct(S.RECEIVED_AT, S.PRICE)
     days = quotes.where((price > 0) & (price < float("inf"))).groupBy(S.NAME, S.TRADE_DATE).agg(
-        F.min(at).alias("open"), F.max(at).alias("close"), F.max(price).alias("high"), F.min(price).alias("low"), F.count("*").alias("n")
-    )
-    starts = {"day": F.col(S.TRADE_DATE), "week": week_start(S.TRADE_DATE), "month": F.trunc(S.TRADE_DATE, "month")}
+        F.min(at)[S.PRICE].alias("open_price"), F.max(price).alias("high_price"), F.min(price).alias("low_price"),
+        F.max(at)[S.PRICE].alias("close_price"), F.count("*").alias("quotes"),
+    ).repartition(S.NAME)
+    starts = {"week": week_start(S.TRADE_DATE), "month": F.trunc(S.TRADE_DATE, "month")}
     periods = F.array(*(F.struct(F.lit(p).alias("period"), day.alias("starts_on")) for p, day in starts.items()))
-    return days.select("*", F.inline(periods)).groupBy(S.NAME, "period", "starts_on").agg(
-        F.min("open")[S.PRICE].alias("open_price"), F.max("high").alias("high_price"), F.min("low").alias("low_price"),
-        F.max("close")[S.PRICE].alias("close_price"), F.sum("n").alias("quotes"),
+    day = F.coalesce(F.unix_date(S.TRADE_DATE), F.lit(0))  # quotes without a date are a period of their own
+    longer = days.select("*", F.inline(periods)).groupBy(S.NAME, "period", "starts_on").agg(
+        F.min_by("open_price", day).alias("open_price"), F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
+        F.max_by("close_price", day).alias("close_price"), F.sum("quotes").alias("quotes"),
     )
+    return days.withColumnRenamed(S.TRADE_DATE, "starts_on").withColumn("period", F.lit("day")).select(longer.columns).union(longer)
 
 
 PRICE_CANDLES_SQL = """
