@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators.position import positioned
 from tickerlens.plans import batch, reports
-from tickerlens.sources.quote_csv import read_quote_csv
+from tickerlens.sources.quote_csv import file_headers, read_quote_csv
 
 HEADERS = ["基金/股票名称", "盘价 (元)", "七天内交易次数", "涨跌百分比 (%)", "涨跌金额 (元)"]
 QUOTES = "name string, price float, trades_7d int, change_pct float, change_amount float"
@@ -68,6 +68,17 @@ def test_csv_files_without_a_header_are_named(spark, tmp_path):
         read_quote_csv(spark, str(tmp_path))
 
 
+def test_headers_are_found_without_sorting_all_lines(spark, tmp_path):
+    texts = {"a": "\ufeffx,y\n1,2\n\n3,4\n", "b": 'y,x\n"1\n2",3\n', "c": "1,2\n", "d": "", "e": "y,x\nx,y\n"}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    found = file_headers(spark.read.text(str(tmp_path)), ["x", "y"])
+    got = {r.file[-5]: (r.header, r.broken) for r in found.collect()}
+    assert got == {"a": ("x,y", 0), "b": ("y,x", 1), "c": (None, 0), "e": ("x,y", 0)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert "Sort" not in plan.split("Exchange")[-1]  # what runs where lines are read
+
+
 def test_positions(spark):
     rng = random.Random(1)
     rows = [(rng.randrange(50), i) for i in range(5000)]

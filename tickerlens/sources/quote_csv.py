@@ -32,6 +32,21 @@ def write_quote_csv(quotes: DataFrame, path: str) -> None:
     out.write.mode("overwrite").options(**_OPTIONS).csv(path)
 
 
+def file_headers(text: DataFrame, headers: list[str]) -> DataFrame:
+    """Each text file's line with all of the given headers, and whether any line
+    has an odd number of quotes (1) as where a field goes on in the next line."""
+    line = F.col("value")
+    is_header = reduce(lambda a, b: a & b, (line.contains(h) for h in headers))
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(is_header, F.regexp_replace(line, "^\ufeff", "")).alias("header"),
+        (F.length(F.regexp_replace(line, '[^"]', "")) % 2).alias("broken"),
+    )
+    # Spark finds a group's smallest text by sorting its rows, so equal ones are folded first.
+    few = lines.groupBy("file", "header").agg(F.max("broken").alias("broken"))
+    return few.groupBy("file").agg(F.min("header").alias("header"), F.max("broken").alias("broken"))
+
+
 def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder of quote CSV files into typed quotes (name, price,
     trades_7d, change_pct, change_amount). Each file's columns bind by its own
@@ -42,12 +57,7 @@ def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
     any field holds a line break; only then is each file read in one piece.
     """
     headers = [S.HEADER_OF[c] for c in S.CSV_COLUMNS]
-    line = F.col("value")
-    is_header = reduce(lambda a, b: a & b, (line.contains(h) for h in headers))
-    found = spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.min(F.when(is_header, F.regexp_replace(line, "^\ufeff", ""))).alias("header"),
-        F.max(F.length(F.regexp_replace(line, '[^"]', "")) % 2).alias("broken"),
-    )
+    found = file_headers(spark.read.text(path), headers)
     store = new_work_dir(spark, "csv_headers")
     found.write.parquet(store)
     found = spark.read.parquet(store)
