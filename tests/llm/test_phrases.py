@@ -79,17 +79,30 @@ def test_a_full_trie_gives_up_its_largest_subtrees():
         assert got == expected and len(trie) == 0
 
 
+def total(frame):
+    out = collections.Counter()
+    for r in frame.collect():
+        out[r.group, r.phrase] += r.n
+    return out
+
+
+def test_rare_pairs_never_leave_a_task(spark):
+    texts = spark.createDataFrame([(a or "und", b or "") for a, b in rows_of(4, 200)], "`group` string, text string").repartition(3)
+    send = spark.sparkContext.broadcast
+    pairs = total(phrases.counted(texts, 2, send(b"\xff" * (phrases.MAP_BITS // 8))))
+    often = {pair: n for pair, n in pairs.items() if n >= 6}
+    for most_pairs in (phrases.MOST_PAIRS, 50):
+        met = phrases.met_places(texts, 6, most_pairs)
+        assert total(phrases.counted(texts, 2, send(phrases.bitmap(met)))) == often
+    assert 0 < len(often) < len(pairs) / 4
+    assert phrases.met_places(texts.where("group = 'xx'"), 1).count() == 0  # a single word
+
+
 def test_small_limits_change_nothing(spark):
     """Texts longer than what is looked at together, and tries that are always full."""
     texts = spark.createDataFrame([(a or "und", b or "") for a, b in rows_of(2, 60)], "`group` string, text string").coalesce(1)
     everything = spark.sparkContext.broadcast(b"\xff" * (phrases.MAP_BITS // 8))
 
-    def total(frame):
-        out = collections.Counter()
-        for r in frame.collect():
-            out[r.group, r.phrase] += r.n
-        return out
-
     usual = total(phrases.counted(texts, 3, everything))
     runs = phrases.counted(texts, 3, everything, most_entries=40, at_once=50)
     assert total(runs) == usual and runs.count() > len(usual)

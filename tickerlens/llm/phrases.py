@@ -6,6 +6,10 @@ all others. What was frequent in the round before comes as a bitmap of fixed
 size: it may let through a phrase too many, which is then counted in vain, but
 never holds one back.
 
+Most pairs of words are rare although both words are frequent. So pairs are first
+counted by their place in such a bitmap, which takes a few bytes for each: only
+those whose place is met often enough can be frequent, and are counted as phrases.
+
 A task counts in a burst trie: a shallow trie over word numbers with hash
 containers below, which burst into a further level when they grow. When it is
 full, its largest subtrees leave as sorted runs. Runs of equal prefix meet in
@@ -21,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +39,8 @@ MAP_BITS = 1 << 27
 BURST, MOST_ENTRIES = 4096, 500_000
 #: Words that are looked at together.
 AT_ONCE = 1 << 18
+#: Places that are counted together, and pairs that a task holds before their places leave.
+SLICE, MOST_PAIRS = 1 << 15, 1 << 20
 #: Bits of a word's number in a packed key, which holds three words at most.
 WORD_BITS, PACKED = 20, 3
 
@@ -215,6 +222,40 @@ def counted(texts: DataFrame, length: int, frequent: Broadcast, most_entries: in
     return texts.mapInPandas(run, RUN)
 
 
+def met_places(texts: DataFrame, least: int, most_pairs: int = MOST_PAIRS) -> DataFrame:
+    """The places in the map where at least `least` pairs of words fall. Places are
+    counted in slices of the map, which hold few rows each, however common a pair is."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary, waiting = Vocabulary(), []
+
+        def rows() -> pd.DataFrame:
+            found, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            slices, starts = np.unique(found // SLICE, return_index=True)
+            within = (found % SLICE).astype(np.int16)
+            waiting.clear()
+            return pd.DataFrame({"slice": slices, "places": np.split(within, starts)[1:], "counts": np.split(counts, starts)[1:]})
+
+        for batch in batches:
+            for group, texts_of_group in batch.groupby("group")["text"]:
+                for numbers in numbered_words(texts_of_group, vocabulary, 1, AT_ONCE):
+                    whole = (numbers[:-1] > 0) & (numbers[1:] > 0)
+                    waiting.append(places(vocabulary.hashes[numbers], 2, seed_of(group))[whole].astype(np.int32))
+                    if sum(map(len, waiting)) > most_pairs:
+                        yield rows()
+                    if len(vocabulary) > MOST_ENTRIES:
+                        vocabulary.restart()
+        if any(map(len, waiting)):
+            yield rows()
+
+    def often(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        found, counts = (rows[c].combine_chunks().flatten().to_numpy() for c in ("places", "counts"))
+        return pa.table({"place": key[0].as_py() * SLICE + np.flatnonzero(np.bincount(found, counts) >= least)})
+
+    parts = texts.mapInPandas(run, "slice bigint, places array<smallint>, counts array<bigint>")
+    return parts.groupBy("slice").applyInArrow(often, "place bigint")
+
+
 def seed_of(group: str) -> int:
     return xxhash.xxh32_intdigest(group)
 
@@ -242,27 +283,37 @@ def parts(found: list[bytes], vocabulary: Vocabulary, overlap: int, at_once: int
         yield np.fromiter(map(vocabulary.__getitem__, some), np.int64, len(some))
 
 
+def known_size(length: int) -> int:
+    """Words of the phrases in the map that helps to count longer ones; pairs have a map of their own."""
+    return max(2, length - 1)
+
+
 def phrases(numbers: np.ndarray, hashes: np.ndarray, length: int, known: np.ndarray, seed: int) -> list[np.ndarray]:
     """The phrases in a row of words, without those that hold a rare one: all
     first words, all second ones and so on."""
-    n = max(0, len(numbers) - length + 1)
+    n, size = max(0, len(numbers) - length + 1), known_size(length)
     fits = np.logical_and.reduce([numbers[i : i + n] > 0 for i in range(length)])
     if n:
-        bits = places(hashes[numbers], length - 1, seed)
-        shorter = (known[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 > 0
-        fits &= shorter[:-1] & shorter[1:]
+        bits = places(hashes[numbers], size, seed)
+        often = (known[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 > 0
+        fits &= np.logical_and.reduce([often[i : i + n] for i in range(length - size + 1)])
     at = np.flatnonzero(fits)
     return [numbers[at + i] for i in range(length)]
 
 
-def bitmap(frequent: DataFrame) -> bytes:
-    """The bits of all frequent phrases of one length: MAP_BITS, whatever their number."""
+def places_of(frequent: DataFrame) -> DataFrame:
+    """The places of frequent phrases in the map."""
 
     def place(groups: pd.Series, found: pd.Series) -> pd.Series:
         hashes = [np.array([xxhash.xxh3_64_intdigest(w) for w in phrase.encode().split(b" ")], np.uint64) for phrase in found]
         return pd.Series([places(h, len(h), seed_of(g))[0] for g, h in zip(groups, hashes)], dtype="int64")
 
-    from_one = frequent.select((F.pandas_udf(place, "bigint")("group", "phrase") + 1).alias("place"))
+    return frequent.select(F.pandas_udf(place, "bigint")("group", "phrase").alias("place"))
+
+
+def bitmap(found: DataFrame) -> bytes:
+    """The map with the bits of some places set: MAP_BITS, whatever their number."""
+    from_one = found.select((F.col("place") + 1).alias("place"))
     rows = from_one.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
@@ -300,7 +351,8 @@ def collocations(
             counts = counts.where(often)
         frequent.append(counts.select("group", "phrase", "a", F.lit(length).alias("length")))
         if length < longest:
-            known = docs.sparkSession.sparkContext.broadcast(bitmap(counts))
+            found = met_places(texts, least) if length == 1 else places_of(counts)
+            known = docs.sparkSession.sparkContext.broadcast(bitmap(found))
     return ranked(reduce(DataFrame.unionByName, frequent), totals, first).withColumnRenamed("group", group_column)
 
 
